@@ -56,3 +56,7 @@ def fact_orders(spark, data_dir):
 
 def return_predictions(spark, data_dir):
     return facts.return_predictions(orders_silver(spark, data_dir))
+
+
+def prepare_session(spark: SparkSession) -> None:
+    prepare(spark)

@@ -33,20 +33,21 @@ def _passthrough(df: DataFrame) -> list[Column]:
     return [F.col(BATCH_COLUMN)] if BATCH_COLUMN in df.columns else []
 
 
+# Quality rules of the clean tables, evaluated on their projected columns.
 CUSTOMER_RULES = [
-    Rule("valid_customer_id", F.col("customer_id").isNotNull(), "drop"),
-    Rule("valid_email", F.col("email").isNull() | F.col("email").contains("@"), "report"),
+    Rule("valid_customer_id", "customer_id IS NOT NULL", "drop"),
+    Rule("valid_email", "email IS NULL OR email LIKE '%@%'", "report"),
 ]
 
 PRODUCT_RULES = [
-    Rule("valid_item", F.col("item").isNotNull(), "drop"),
-    Rule("valid_price", F.col("price").isNotNull(), "report"),
+    Rule("valid_item", "item IS NOT NULL", "drop"),
+    Rule("valid_price", "price IS NOT NULL", "report"),
 ]
 
 ORDER_RULES = [
-    Rule("positive_quantity", F.col("quantity") > 0, "drop"),
-    Rule("valid_amount", F.col("order_amount") >= 0, "drop"),
-    Rule("valid_order_id", F.col("order_id").isNotNull(), "drop"),
+    Rule("positive_quantity", "quantity > 0", "drop"),
+    Rule("valid_amount", "order_amount >= 0", "drop"),
+    Rule("valid_order_id", "order_id IS NOT NULL", "drop"),
 ]
 
 
