@@ -26,7 +26,7 @@ def seed_raw(spark, data_dir, raw_root, orders_by_run: bool = False) -> None:
     seed_table(common.raw_products(spark, data_dir), f"{raw_root}/products")
     orders = common.raw_orders(spark, data_dir)
     if orders_by_run:
-        runs = number_runs(orders, "RegisterDate").repartition(BATCH_COLUMN)
+        runs = number_runs(orders, "RegisterDate")
         append_by_name(runs, f"{raw_root}/orders", RAW_ORDER_COLUMNS)
     else:
         seed_table(orders, f"{raw_root}/orders")

@@ -85,3 +85,29 @@ def expectation_report(spark, data_dir):
         cleaning.project_orders(common.raw_orders(spark, data_dir)), "orders_silver", cleaning.ORDER_RULES
     )
     return customers.unionByName(products).unionByName(orders)
+
+
+def upsert_order_line_versions(spark, data_dir):
+    """Merge raw lines into the current-version table in two increments of load runs, then replay the last.
+
+    Each merge writes a new version of the table; the replay must leave it unchanged.
+    """
+    from pyspark.sql import functions as F
+
+    from salesflow.session import new_run_dir
+    from salesflow.sources.schemas import BATCH_COLUMN, RAW_ORDER_COLUMNS
+    from salesflow.sources.tables import number_runs
+
+    run = new_run_dir(spark, "upsert_order_line_versions")
+    raw = number_runs(common.raw_orders(spark, data_dir), "RegisterDate")
+    last = raw.agg(F.max(BATCH_COLUMN)).first()[0] or 0
+    cut = last // 2
+    increments = [raw.filter(F.col(BATCH_COLUMN) <= cut), raw.filter(F.col(BATCH_COLUMN) > cut)]
+    increments.append(increments[-1])
+    current = None
+    for i, inc in enumerate(increments):
+        merged = reports.merge_versions(current, inc.select(*[F.col(f"`{c}`") for c in RAW_ORDER_COLUMNS]))
+        path = f"{run}/current_v{i + 1}"
+        merged.write.parquet(path)
+        current = spark.read.parquet(path)
+    return current

@@ -76,6 +76,7 @@ def sample_dimension(
     dim: DataFrame,
     order_by: list[str],
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keep_index: str | None = None,
 ) -> DataFrame:
     """Join each row to the dimension row at index ``floor(pick * count)``.
 
@@ -88,7 +89,8 @@ def sample_dimension(
     n = dim.count()
     picked = rows.withColumn("__pick_idx", F.floor(pick * F.lit(n)).cast("long"))
     right = F.broadcast(indexed) if n <= broadcast_rows else indexed
-    return picked.join(right, "__pick_idx", "inner").drop("__pick_idx")
+    joined = picked.join(right, "__pick_idx", "inner")
+    return joined.withColumnRenamed("__pick_idx", keep_index) if keep_index else joined.drop("__pick_idx")
 
 
 def enrich(

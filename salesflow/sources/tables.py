@@ -60,11 +60,29 @@ def seed_tables(spark: SparkSession, seeds: dict[str, DataFrame], namespace: str
     return counts
 
 
+def batch_log(target: str) -> str:
+    """Folder of the commit log of a batch-appended table (hidden from readers by its '_')."""
+    return f"{target}/_batches"
+
+
+def completed_batch_ids(spark: SparkSession, target: str) -> list[int]:
+    """Batch ids already published in ``target``, from its commit log.
+
+    The log holds one row per batch, so it is bounded by the number of load
+    runs and never requires listing or opening data files.
+    """
+    log = batch_log(target)
+    if not table_exists(spark, log):
+        return []
+    return sorted(r[0] for r in spark.read.parquet(log).select(BATCH_COLUMN).distinct().collect())
+
+
 def completed_batches(spark: SparkSession, target: str) -> DataFrame:
     """Batch ids already published in ``target`` (one row each)."""
-    if not table_exists(spark, target):
+    log = batch_log(target)
+    if not table_exists(spark, log):
         return spark.createDataFrame([], f"{BATCH_COLUMN} long")
-    return spark.read.parquet(target).select(BATCH_COLUMN).distinct()
+    return spark.read.parquet(log).select(BATCH_COLUMN).distinct()
 
 
 def append_by_name(
@@ -72,14 +90,20 @@ def append_by_name(
     target: str,
     columns: list[str],
     batch_id: int | None = None,
-) -> None:
+    files_per_batch: int = 1,
+) -> list[int]:
     """Append rows to ``target`` by column name, each batch exactly once.
 
     ``columns`` is the target's column list; input columns are matched by
     name in any order, missing ones become NULL, extra ones are ignored.
     Batch ids come from ``batch_id`` or from the input's ``_batch_id``
-    column.  Batches already in the target are skipped; the others are
-    written in one job and appear when it commits, each batch all at once.
+    column.  Batches in the target's commit log are skipped.  The others are
+    written in one job with dynamic partition overwrite, so each batch
+    folder appears all at once when the job commits and a retried batch
+    replaces, never duplicates, what an interrupted attempt left; only then
+    are the batch ids added to the log.  Rows are grouped by batch before
+    writing, so each batch is stored as ``files_per_batch`` files however
+    many tasks produced it.  Returns the batch ids written.
     """
     spark = df.sparkSession
     present = set(df.columns)
@@ -87,15 +111,33 @@ def append_by_name(
         *[F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c) for c in columns],
         (F.lit(batch_id) if batch_id is not None else F.col(BATCH_COLUMN)).cast("long").alias(BATCH_COLUMN),
     )
-    # The set of completed batches is bounded by the number of load runs.
+    # The commit log has one row per load run: a bounded broadcast.
     done = completed_batches(spark, target)
     new = projected.join(F.broadcast(done), BATCH_COLUMN, "left_anti")
+    # One id per batch in this input: bounded by the number of load runs.
+    ids = [r[0] for r in new.select(BATCH_COLUMN).distinct().collect()]
+    if not ids:
+        return []
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in columns]), F.lit(files_per_batch))
     (
-        new.write.mode("overwrite")
+        new.repartition(F.col(BATCH_COLUMN), spread)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
         .parquet(target)
     )
+    spark.createDataFrame([(i,) for i in ids], f"{BATCH_COLUMN} long").withColumn(
+        "committed_at", F.current_timestamp()
+    ).coalesce(1).write.mode("append").parquet(batch_log(target))
+    return sorted(ids)
+
+
+def append_rows_by_name(df: DataFrame, target: str, columns: list[str]) -> None:
+    """Plain append matching columns by name (for tables not stored by batch)."""
+    present = set(df.columns)
+    df.select(
+        *[F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c) for c in columns]
+    ).write.mode("append").parquet(target)
 
 
 def number_runs(df: DataFrame, run_col: str, batch_col: str = BATCH_COLUMN) -> DataFrame:
