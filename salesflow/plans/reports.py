@@ -396,3 +396,38 @@ def heavy_items(orders: DataFrame, share: float = 0.001) -> DataFrame:
         .select("item", F.col("lines").cast("long"))
         .orderBy(F.col("lines").desc(), "item")
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views) for customers and products added per run.
+DIMENSION_GROWTH_BY_RUN_SQL = """
+WITH c AS (
+  SELECT regexp_extract(internal_customer_id, '^SYN-([0-9]{14})-[0-9]+$', 1) AS stamp, count(*) AS customers
+  FROM bronze_customers GROUP BY 1
+), p AS (
+  SELECT regexp_extract(item, '^SYN-([0-9]{14})-[0-9]+$', 1) AS stamp, count(*) AS products
+  FROM bronze_products GROUP BY 1
+)
+SELECT coalesce(c.stamp, p.stamp) AS stamp,
+       CAST(coalesce(c.customers, 0) AS BIGINT) AS customers,
+       CAST(coalesce(p.products, 0) AS BIGINT) AS products
+FROM (SELECT * FROM c WHERE stamp <> '') c
+FULL OUTER JOIN (SELECT * FROM p WHERE stamp <> '') p ON c.stamp = p.stamp
+ORDER BY stamp
+"""
+
+# Reference SQL (DuckDB dialect) for order ids on several raw rows.
+REPEATED_RAW_LINES_SQL = """
+WITH v AS (
+  SELECT *, count(*) AS n FROM bronze_order_lines WHERE "order" IS NOT NULL GROUP BY ALL
+)
+SELECT "order",
+       CAST(sum(n) AS BIGINT) AS rows,
+       CAST(count(*) AS BIGINT) AS versions,
+       CAST(sum(CASE WHEN IUD = 'U' THEN n ELSE 0 END) AS BIGINT) AS updates,
+       min(RegisterDate) AS first_register,
+       max(RegisterDate) AS last_register
+FROM v
+GROUP BY "order"
+HAVING sum(n) > 1
+ORDER BY "order"
+"""
