@@ -197,21 +197,78 @@ def categorical_drift(
     )
 
 
+def cumulative_counts(counts: DataFrame, group: str, order: str, weight: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``__cum_end``: the running total of ``weight`` in ``order`` within each ``group``.
+
+    Rows are range-partitioned on (group, order); each partition sums its own
+    rows, and a small table of per-partition totals (one row per partition
+    and group) gives every partition the total of the partitions before it.
+    No group is ever gathered whole in one task.
+    """
+    parts = num_partitions or max(counts.sparkSession.sparkContext.defaultParallelism, 1)
+    ranged = counts.repartitionByRange(parts, F.col(group), F.col(order)).withColumn("__part", F.spark_partition_id())
+    local = Window.partitionBy("__part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    with_local = ranged.withColumn("__local", F.sum(weight).over(local))
+    totals = with_local.groupBy("__part", group).agg(F.sum(weight).alias("__part_total"))
+    before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__part_total").over(before), F.lit(0))).select(
+        "__part", group, "__offset"
+    )
+    # One row per partition and group: bounded by partitions times groups.
+    return (
+        with_local.join(F.broadcast(offsets), ["__part", group])
+        .withColumn("__cum_end", F.col("__offset") + F.col("__local"))
+        .drop("__part", "__local", "__offset")
+    )
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
     """Linear-interpolated quantiles at 0-based position p(n-1) over non-NULL values.
 
-    Spark's ``percentile`` keeps one counter per distinct value and merges
-    them across tasks, so its memory follows the number of distinct values,
-    not rows.
+    Values are counted per distinct value, ranked with distributed
+    cumulative counts, and the two ranks around each position are looked up
+    by a join with a small table of targets (columns x probabilities x 2).
+    Memory per task is bounded by its range partition, not by the number of
+    distinct values of a column.
     """
-    aggs = [F.percentile(F.col(c).cast("double"), F.array(*[F.lit(p) for p in probs])).alias(c) for c in columns]
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("p"), F.col(c).getItem(i).alias("value"))
-        for c in columns
-        for i, p in enumerate(probs)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    spark = df.sparkSession
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns
+    ]))).filter(F.col("v").isNotNull())
+    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("__n"))
+    ranked = cumulative_counts(counts, "column_name", "v", "__n").withColumn("__cum_start", F.col("__cum_end") - F.col("__n"))
+    sizes = counts.groupBy("column_name").agg(F.sum("__n").alias("__total"))
+    grid = spark.createDataFrame(
+        [(c, float(p), i) for c in columns for i, p in enumerate(probs)], "column_name string, p double, __i int"
+    )
+    targets = grid.join(sizes, "column_name", "left").withColumn(
+        "__pos", F.col("p") * (F.col("__total") - 1)
+    ).select(
+        "column_name", "p", "__i",
+        (F.col("__pos") - F.floor("__pos")).alias("__frac"),
+        F.inline(F.array(
+            F.struct(F.lit(0).alias("__side"), F.floor("__pos").cast("long").alias("__rank")),
+            F.struct(F.lit(1).alias("__side"), F.ceil("__pos").cast("long").alias("__rank")),
+        )),
+    )
+    # Targets: two rows per column and probability, safe to broadcast.
+    hits = ranked.join(
+        F.broadcast(targets),
+        (ranked["column_name"] == targets["column_name"])
+        & (targets["__rank"] >= ranked["__cum_start"])
+        & (targets["__rank"] < ranked["__cum_end"]),
+    ).select(targets["column_name"], "p", "__i", "__frac", "__side", "v")
+    picked = hits.groupBy("column_name", "p", "__i", "__frac").agg(
+        F.max(F.when(F.col("__side") == 0, F.col("v"))).alias("__lo"),
+        F.max(F.when(F.col("__side") == 1, F.col("v"))).alias("__hi"),
+    )
+    value = F.col("__lo") + F.col("__frac") * (F.col("__hi") - F.col("__lo"))
+    return (
+        grid.join(picked, ["column_name", "p", "__i"], "left")
+        .select("column_name", "p", value.alias("value"), "__i")
+        .orderBy(F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name")), "__i")
+        .drop("__i")
+    )
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int = 10_000) -> DataFrame:

@@ -91,3 +91,18 @@ def test_classification_quality(spark):
     assert math.isclose(got[("recall", "0")], 1.0)
     assert math.isclose(got[("f1", "macro")], (2 * 0.75 / 1.75 + 2 * (80 / 85) / (1 + 80 / 85)) / 2)
     assert math.isclose(got[("recall", "weighted")], (1.0 * 80 + 0.75 * 20) / 100)
+
+
+def test_exact_quantiles_with_repeats_and_many_partitions(spark):
+    rng = np.random.default_rng(7)
+    a = [float(x) for x in rng.integers(0, 50, 997)]
+    b = [float(x) for x in rng.normal(0, 1, 13)]
+    df = spark.createDataFrame([(x, b[i % len(b)] if i < len(b) else None) for i, x in enumerate(a)], "a double, b double")
+    probs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+    got = {(r.column_name, r.p): r.value for r in profiling.exact_quantiles(df.repartition(5), ["a", "b"], probs).collect()}
+    for name, vals in (("a", a), ("b", b)):
+        expected = np.percentile(vals, [p * 100 for p in probs], method="linear")
+        for p, e in zip(probs, expected):
+            assert math.isclose(got[(name, p)], e, rel_tol=1e-12, abs_tol=1e-12)
+    empty = profiling.exact_quantiles(df.filter(F.lit(False)), ["a"], [0.5]).collect()
+    assert empty[0].value is None
