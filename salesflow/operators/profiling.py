@@ -283,19 +283,39 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float], accu
     return wide.select(F.inline(F.array(*entries)))
 
 
+def top_k_per_group(df: DataFrame, group: str, key: str, order: list, k: int, buckets: int = 64) -> DataFrame:
+    """Exact top ``k`` rows per ``group`` by ``order``, with a ``rank`` column 1..k.
+
+    Rows are first ranked within (group, hash bucket of ``key``) and only
+    each bucket's top ``k`` survive; the final ranking per group then sees
+    at most ``buckets * k`` rows.  Every global top-k row is in the top k
+    of its own bucket, so the result is exact, and no task ever holds all
+    rows of a group.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    local = Window.partitionBy(group, "__bucket").orderBy(*order)
+    candidates = (
+        df.withColumn("__bucket", bucket)
+        .withColumn("__local_rank", F.row_number().over(local))
+        .filter(F.col("__local_rank") <= k)
+        .drop("__bucket", "__local_rank")
+    )
+    final = Window.partitionBy(group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final).cast("int")).filter(F.col("rank") <= k)
+
+
 def frequent_items(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-NULL values per column; share over all rows.
 
-    Values are counted per column first; ranking then sees one row per
-    distinct value, never the raw rows.
+    Values are counted per column first (combining partially in each task);
+    ranking then sees one row per distinct value, split over hash buckets.
     """
     total = df.agg(F.count(F.lit(1)).alias("__rows"))
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
     ]))).filter(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    top = counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    top = top_k_per_group(counts, "column_name", "value", [F.col("count").desc(), F.col("value").asc()], k)
     # ``total`` is a single row.
     return top.crossJoin(F.broadcast(total)).select(
         "column_name", "rank", "value", "count", (F.col("count") / F.col("__rows")).cast("double").alias("share")

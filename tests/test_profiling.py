@@ -106,3 +106,17 @@ def test_exact_quantiles_with_repeats_and_many_partitions(spark):
             assert math.isclose(got[(name, p)], e, rel_tol=1e-12, abs_tol=1e-12)
     empty = profiling.exact_quantiles(df.filter(F.lit(False)), ["a"], [0.5]).collect()
     assert empty[0].value is None
+
+
+def test_frequent_items_exact_top_k(spark):
+    import collections
+
+    rng = np.random.default_rng(3)
+    vals = [str(int(x)) for x in rng.zipf(1.3, 3000) % 400] + [None] * 50
+    df = spark.createDataFrame([(v, v) for v in vals], "x string, y string")
+    got = profiling.frequent_items(df, ["x"], k=10).orderBy("rank").collect()
+    counts = collections.Counter(v for v in vals if v is not None)
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    assert [(r.value, r["count"]) for r in got] == expected
+    assert [r.rank for r in got] == list(range(1, 11))
+    assert math.isclose(got[0].share, expected[0][1] / len(vals))
