@@ -47,3 +47,12 @@ def test_two_increments_equal_one_batch(spark, small_dir, scratch):
     a = refresh.current_table(spark, f"{scratch}/inc_out", "fact_orders")
     b = refresh.current_table(spark, out, "fact_orders")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_continuous_then_triggered_adds_nothing(spark, small_dir, scratch):
+    raw, out = f"{scratch}/raw", f"{scratch}/out"
+    seed_raw(spark, small_dir, raw)
+    cont = counts(refresh.continuous_refresh(spark, raw, out, interval="1 second"))
+    trig = counts(refresh.refresh_pipeline(spark, raw, out))
+    assert cont == trig
+    assert cont["orders_silver"] == cleaning.orders_silver(common.raw_orders(spark, small_dir)).count()
