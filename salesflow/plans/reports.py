@@ -431,3 +431,27 @@ GROUP BY "order"
 HAVING sum(n) > 1
 ORDER BY "order"
 """
+
+# Reference SQL (DuckDB dialect) for the per-run intake report.  Integer and
+# decimal readings are guarded by the same patterns as the Spark readings.
+RUN_INTAKE_REPORT_SQL = r"""
+WITH t AS (
+  SELECT RegisterDate AS register_date,
+         "order" IS NOT NULL AS has_order,
+         CASE WHEN regexp_matches(quantity, '^\s*[+-]?[0-9]+\s*$')
+              THEN TRY_CAST(regexp_replace(quantity, '^\s+|\s+$', '', 'g') AS INTEGER) END AS q,
+         CASE WHEN regexp_matches(f_order_amount, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
+              THEN TRY_CAST(regexp_replace(f_order_amount, '^\s+|\s+$', '', 'g') AS DECIMAL(14,2)) END AS a
+  FROM bronze_order_lines
+)
+SELECT register_date,
+       count(*) AS raw_lines,
+       count_if(has_order AND coalesce(q > 0, false) AND coalesce(a >= 0, false)) AS kept_lines,
+       count(*) - count_if(has_order AND coalesce(q > 0, false) AND coalesce(a >= 0, false)) AS dropped_lines,
+       count_if(NOT has_order) AS null_order,
+       count_if(NOT coalesce(q > 0, false)) AS bad_quantity,
+       count_if(NOT coalesce(a >= 0, false)) AS bad_amount
+FROM t
+GROUP BY register_date
+ORDER BY register_date
+"""
