@@ -130,14 +130,17 @@ def enrich(
     )
 
 
-def fan_out(df: DataFrame, n: int, copy_col: str = "copy") -> DataFrame:
+def fan_out(df: DataFrame, n: int, copy_col: str = "copy", rows_per_partition: int = 2_000_000) -> DataFrame:
     """Repeat every row ``n`` times with a copy number 0..n-1.
 
-    A generator rather than a cross join: nothing is broadcast and no shuffle
-    is needed.  A small input with fewer partitions than the cluster has
-    cores is spread first, so the multiplied work uses every core.
+    A generator rather than a cross join: nothing is broadcast and nothing
+    multiplied is shuffled.  The input is first spread so that each task
+    produces about ``rows_per_partition`` rows (input rows times ``n``):
+    a scan split that is fine for the input would otherwise grow ``n``-fold
+    inside one task, and downstream sorts would spill.
     """
-    target = _parallelism(df) * 2
+    rows = df.count()
+    target = max(_parallelism(df) * 2, -(-rows * n // rows_per_partition))
     if df.rdd.getNumPartitions() < target:
         df = df.repartition(target)
     return df.withColumn(copy_col, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
