@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from salesflow.jobs import common
 from salesflow.session import new_run_dir
 from salesflow.sources import app_orders
