@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from salesflow.jobs import common
 from salesflow.session import new_run_dir
 from salesflow.sources.schemas import BATCH_COLUMN, RAW_ORDER_COLUMNS
-from salesflow.sources.tables import append_by_name, change_feed, number_runs, seed_table, seed_tables
+from salesflow.sources.tables import (
+    append_by_name,
+    append_rows_by_name,
+    change_feed,
+    number_runs,
+    seed_table,
+    seed_tables,
+)
 from salesflow.streaming import aggregates, refresh
 
 
@@ -151,3 +158,27 @@ def streaming_confusion_counts(spark, data_dir):
     target = f"{run}/confusion"
     aggregates.run_complete(aggregates.confusion_counts_stream(log), target, f"{run}/_checkpoints/confusion", "confusion").awaitTermination()
     return aggregates.latest_snapshot(spark, target)
+
+
+def refresh_expectation_log(spark, data_dir):
+    """Rule pass and fail counts recorded by the incremental refresh, per table and micro-batch.
+
+    The raw orders arrive in two increments (load runs before and from the
+    middle of the period), so the log shows one entry per rule and refresh.
+    """
+    common.prepare_session(spark)
+    run = new_run_dir(spark, "refresh_expectation_log")
+    raw = f"{run}/raw"
+    seed_table(common.raw_customers(spark, data_dir), f"{raw}/customers")
+    seed_table(common.raw_products(spark, data_dir), f"{raw}/products")
+    orders = common.raw_orders(spark, data_dir)
+    runs = number_runs(orders, "RegisterDate")
+    last = runs.agg(F.max(BATCH_COLUMN)).first()[0] or 0
+    for part in (runs.filter(F.col(BATCH_COLUMN) <= last // 2), runs.filter(F.col(BATCH_COLUMN) > last // 2)):
+        append_rows_by_name(part, f"{raw}/orders", RAW_ORDER_COLUMNS)
+        refresh.refresh_pipeline(spark, raw, f"{run}/out")
+    out = f"{run}/out"
+    log = spark.read.parquet(f"{out}/gen={refresh.current_generation(spark, out)}/_expectations")
+    return log.select("table_name", "rule_name", "action", "passed", "failed", "run_id", "batch").orderBy(
+        "table_name", "rule_name", "run_id", "batch"
+    )

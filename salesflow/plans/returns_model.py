@@ -73,9 +73,11 @@ def build_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
-def train(orders: DataFrame) -> tuple[PipelineModel, float, DataFrame]:
-    """Fit on the training days; returns the model, its decision threshold and the evaluation rows."""
-    feats = features(orders)
+def train(feats: DataFrame) -> tuple[PipelineModel, float, DataFrame]:
+    """Fit on the training days of a feature table (see ``features``).
+
+    Returns the model, its decision threshold and the evaluation rows.
+    """
     train_rows, test_rows = split_by_days(feats)
     model = build_pipeline().fit(train_rows)
     scored = model.transform(train_rows).select("label", vector_to_array("probability")[1].alias("score"))
@@ -103,8 +105,8 @@ def _best_threshold(hist: DataFrame) -> float:
     return 0.5 if row is None else float(row["b"]) / 100.0
 
 
-def score(model: PipelineModel, orders: DataFrame, threshold: float) -> DataFrame:
-    scored = model.transform(features(orders))
+def score(model: PipelineModel, feats: DataFrame, threshold: float) -> DataFrame:
+    scored = model.transform(feats)
     p = vector_to_array("probability")[1]
     return scored.select(
         "order_id", "order_ts", F.lit(MODEL_ID).alias("model_id"), "label",

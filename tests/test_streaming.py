@@ -56,3 +56,13 @@ def test_continuous_then_triggered_adds_nothing(spark, small_dir, scratch):
     trig = counts(refresh.refresh_pipeline(spark, raw, out))
     assert cont == trig
     assert cont["orders_silver"] == cleaning.orders_silver(common.raw_orders(spark, small_dir)).count()
+
+
+def test_rule_log_sums_to_one_pass_counts(spark, small_dir):
+    from salesflow.jobs import pipeline, reports
+
+    log = pipeline.refresh_expectation_log(spark, small_dir)
+    summed = {(r.table_name, r.rule_name): (r.p, r.f) for r in log.groupBy("table_name", "rule_name").agg(
+        F.sum("passed").alias("p"), F.sum("failed").alias("f")).collect()}
+    once = {(r.table_name, r.rule_name): (r.passed, r.failed) for r in reports.expectation_report(spark, small_dir).collect()}
+    assert summed == once
