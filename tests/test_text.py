@@ -74,7 +74,7 @@ SAMPLES = [
 ]
 
 
-def test_repair_matches_reference_rules(spark):
+def test_repair_matches_python_rules(spark):
     df = spark.createDataFrame([(s,) for s in SAMPLES], "s string")
     rows = df.select(
         "s", fix_mojibake("s").alias("r"), clean_text("s").alias("c"), classify_text_issue("s").alias("k")
