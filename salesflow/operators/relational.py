@@ -130,17 +130,22 @@ def enrich(
     )
 
 
-def fan_out(df: DataFrame, n: int, copy_col: str = "copy", rows_per_partition: int = 2_000_000) -> DataFrame:
-    """Repeat every row ``n`` times with a copy number 0..n-1.
+def spread_for_fan_out(df: DataFrame, n: int, rows_per_partition: int = 2_000_000) -> DataFrame:
+    """Spread rows so that each task will produce about ``rows_per_partition`` rows after an ``n``-fold fan-out.
 
-    A generator rather than a cross join: nothing is broadcast and nothing
-    multiplied is shuffled.  The input is first spread so that each task
-    produces about ``rows_per_partition`` rows (input rows times ``n``):
-    a scan split that is fine for the input would otherwise grow ``n``-fold
+    A scan split that is fine for the input would otherwise grow ``n``-fold
     inside one task, and downstream sorts would spill.
     """
     rows = df.count()
     target = max(_parallelism(df) * 2, -(-rows * n // rows_per_partition))
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df.withColumn(copy_col, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def fan_out(df: DataFrame, n: int, copy_col: str = "copy", rows_per_partition: int = 2_000_000) -> DataFrame:
+    """Repeat every row ``n`` times with a copy number 0..n-1.
+
+    A generator rather than a cross join: nothing is broadcast and nothing
+    multiplied is shuffled; the input is spread first (``spread_for_fan_out``).
+    """
+    spread = spread_for_fan_out(df, n, rows_per_partition)
+    return spread.withColumn(copy_col, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
