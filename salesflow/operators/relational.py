@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
-# A dimension joined by broadcast may hold at most this many rows; above it the
-# join shuffles with salted keys instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A dimension joined by broadcast may hold at most this many rows (the joins
+# carry a handful of short text columns, a few hundred bytes per row, so the
+# broadcast stays within a few hundred megabytes); above it the join
+# shuffles with salted keys instead.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # Copies of each dimension row in a salted join; a hot key is spread over this
 # many tasks.

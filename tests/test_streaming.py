@@ -66,3 +66,30 @@ def test_rule_log_sums_to_one_pass_counts(spark, small_dir):
         F.sum("passed").alias("p"), F.sum("failed").alias("f")).collect()}
     once = {(r.table_name, r.rule_name): (r.passed, r.failed) for r in reports.expectation_report(spark, small_dir).collect()}
     assert summed == once
+
+
+def test_streaming_sales_by_hour_survives_restart(spark, small_dir, scratch):
+    from salesflow.plans import dashboards
+    from salesflow.streaming import aggregates
+
+    orders = common.raw_orders(spark, small_dir)
+    raw, out = f"{scratch}/raw", f"{scratch}/out"
+    spark.read.parquet(f"{small_dir}/bronze_customers.parquet").write.parquet(f"{raw}/customers")
+    spark.read.parquet(f"{small_dir}/bronze_products.parquet").write.parquet(f"{raw}/products")
+    target, checkpoint = f"{scratch}/by_hour", f"{scratch}/_cp/by_hour"
+
+    def run_aggregate():
+        fact_path = f"{out}/gen={refresh.current_generation(spark, out)}/fact_orders"
+        facts = spark.readStream.schema(spark.read.parquet(fact_path).schema).parquet(fact_path)
+        aggregates.run_complete(aggregates.sales_by_hour_stream(facts), target, checkpoint, "by_hour").awaitTermination()
+
+    append_rows_by_name(orders.filter(F.col("RegisterDate") < "2026-03-15"), f"{raw}/orders", RAW_ORDER_COLUMNS)
+    refresh.refresh_pipeline(spark, raw, out)
+    run_aggregate()
+    append_rows_by_name(orders.filter(F.col("RegisterDate") >= "2026-03-15"), f"{raw}/orders", RAW_ORDER_COLUMNS)
+    refresh.refresh_pipeline(spark, raw, out)
+    run_aggregate()
+    run_aggregate()
+    got = aggregates.latest_snapshot(spark, target)
+    expected = dashboards.sales_by_hour(common.fact_orders(spark, small_dir))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
