@@ -22,15 +22,19 @@ from salesflow.sources.tables import (
 from salesflow.streaming import aggregates, refresh
 
 
-def seed_raw(spark, data_dir, raw_root, orders_by_run: bool = False) -> None:
+def seed_raw(spark, data_dir, raw_root, orders_by_run: bool = False, tables=("customers", "products", "orders")) -> None:
     """Create the raw namespace from the given tables (once).
 
     With ``orders_by_run`` the order lines are appended as load runs, one
     batch per ``RegisterDate``, so derived tables can be traced to the run
     that delivered each row.
     """
-    seed_table(common.raw_customers(spark, data_dir), f"{raw_root}/customers")
-    seed_table(common.raw_products(spark, data_dir), f"{raw_root}/products")
+    if "customers" in tables:
+        seed_table(common.raw_customers(spark, data_dir), f"{raw_root}/customers")
+    if "products" in tables:
+        seed_table(common.raw_products(spark, data_dir), f"{raw_root}/products")
+    if "orders" not in tables:
+        return
     orders = common.raw_orders(spark, data_dir)
     if orders_by_run:
         runs = number_runs(orders, "RegisterDate")
@@ -39,15 +43,24 @@ def seed_raw(spark, data_dir, raw_root, orders_by_run: bool = False) -> None:
         seed_table(orders, f"{raw_root}/orders")
 
 
-def _fresh(spark, data_dir, name, orders_by_run=False):
+def _fresh(spark, data_dir, name, orders_by_run=False, tables=("customers", "products", "orders")):
     run = new_run_dir(spark, name)
-    seed_raw(spark, data_dir, f"{run}/raw", orders_by_run)
+    seed_raw(spark, data_dir, f"{run}/raw", orders_by_run, tables)
     return run, refresh.layout_for(spark, f"{run}/raw", f"{run}/out")
 
 
+# The raw table each clean table is streamed from.
+CLEAN_SOURCES = {
+    "customers_silver": "customers",
+    "products_silver": "products",
+    "products_quarantine": "products",
+    "orders_silver": "orders",
+}
+
+
 def _one_clean_table(spark, data_dir, name):
     common.prepare_session(spark)
-    _, layout = _fresh(spark, data_dir, name)
+    _, layout = _fresh(spark, data_dir, name, tables=(CLEAN_SOURCES[name],))
     query, table, rules = refresh.start_clean_table(spark, layout, name)
     query.awaitTermination()
     refresh.record_expectations(spark, layout, "single", table, rules, query)
@@ -103,7 +116,7 @@ def continuous_refresh(spark, data_dir):
 def change_feed_orders_silver(spark, data_dir, start_batch: int = 1, end_batch: int | None = None):
     """Clean order lines gained in a range of load runs (default: all runs)."""
     common.prepare_session(spark)
-    run, layout = _fresh(spark, data_dir, "change_feed_orders_silver", orders_by_run=True)
+    run, layout = _fresh(spark, data_dir, "change_feed_orders_silver", orders_by_run=True, tables=("orders",))
     query, table, rules = refresh.start_clean_table(spark, layout, "orders_silver")
     query.awaitTermination()
     refresh.record_expectations(spark, layout, "single", table, rules, query)
@@ -141,7 +154,7 @@ def streaming_sales_by_hour(spark, data_dir):
 def streaming_issue_counts(spark, data_dir):
     """Clean order lines per defect class, maintained as raw lines stream in."""
     common.prepare_session(spark)
-    run, layout = _fresh(spark, data_dir, "streaming_issue_counts")
+    run, layout = _fresh(spark, data_dir, "streaming_issue_counts", tables=("orders",))
     path = layout.raw_table("orders")
     raw = refresh.stream_table(spark, path, refresh.raw_schema(spark, path, RAW_ORDER_COLUMNS))
     target = f"{run}/issue_counts"
