@@ -8,6 +8,8 @@ task instead of landing whole in one.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from salesflow.functions.casting import (
 from salesflow.functions.text import classify_text_issue, clean_text
 from salesflow.functions.time import utc_day
 from salesflow.operators.relational import enrich
+from salesflow.plans.dashboards import _KEPT_ORDER_LINES_SQL
 from salesflow.plans.facts import RETURN_STATUS
 from salesflow.sources.schemas import RAW_ORDER_COLUMNS
 
@@ -384,15 +387,17 @@ def heavy_items(orders: DataFrame, share: float = 0.001) -> DataFrame:
 
     Counts per item combine partially in each task (memory bounded by the
     items a task sees), so the answer is exact; the total comes from the same
-    per-item counts, NULL items included.
+    per-item counts, NULL items included.  The share is compared as a
+    fraction in integer arithmetic, so an item exactly at the bound is kept.
     """
+    frac = Fraction(share).limit_denominator(1_000_000)
     counts = orders.groupBy("item").agg(F.count(F.lit(1)).alias("lines"))
     total = counts.agg(F.sum("lines").alias("__n"))
     # ``total`` is a single row.
     return (
         counts.filter(F.col("item").isNotNull())
         .crossJoin(F.broadcast(total))
-        .filter(F.col("lines") >= F.lit(share) * F.col("__n"))
+        .filter(F.col("lines") * F.lit(frac.denominator) >= F.lit(frac.numerator) * F.col("__n"))
         .select("item", F.col("lines").cast("long"))
         .orderBy(F.col("lines").desc(), "item")
     )
@@ -455,3 +460,29 @@ FROM t
 GROUP BY register_date
 ORDER BY register_date
 """
+
+
+# Reference SQL (DuckDB dialect) for return shares by channel and payment method.
+RETURN_RATE_BY_SEGMENT_SQL = f"""
+WITH kept AS ({_KEPT_ORDER_LINES_SQL})
+SELECT s_sales_channel AS sales_channel,
+       s_payment_method AS payment_method,
+       count(*) AS lines,
+       count_if(s_order_status = 'Devolución') AS returns,
+       count_if(s_order_status = 'Devolución') / count(*) AS return_rate,
+       sum(CASE WHEN s_order_status = 'Devolución' THEN order_amount END) AS returned_amount
+FROM kept
+GROUP BY 1, 2
+ORDER BY return_rate DESC, sales_channel ASC NULLS FIRST, payment_method ASC NULLS FIRST
+"""
+
+# Reference SQL (DuckDB dialect) for items on at least 0.1 percent of clean lines.
+HEAVY_ITEMS_SQL = f"""
+WITH kept AS ({_KEPT_ORDER_LINES_SQL}),
+c AS (SELECT item, count(*) AS lines FROM kept GROUP BY item),
+t AS (SELECT sum(lines) AS n FROM c)
+SELECT item, CAST(lines AS BIGINT) AS lines
+FROM c, t
+WHERE item IS NOT NULL AND lines * 1000 >= n
+ORDER BY lines DESC, item ASC
+"""
