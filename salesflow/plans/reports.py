@@ -23,7 +23,7 @@ from salesflow.functions.casting import (
 from salesflow.functions.text import classify_text_issue, clean_text
 from salesflow.functions.time import utc_day
 from salesflow.operators.relational import enrich
-from salesflow.plans.dashboards import _KEPT_ORDER_LINES_SQL
+from salesflow.plans.dashboards import _KEPT_ORDER_LINES_SQL, _FACT_MULTIPLICITY_SQL
 from salesflow.plans.facts import RETURN_STATUS
 from salesflow.sources.schemas import RAW_ORDER_COLUMNS
 
@@ -486,3 +486,81 @@ FROM c, t
 WHERE item IS NOT NULL AND lines * 1000 >= n
 ORDER BY lines DESC, item ASC
 """
+
+
+# A readable product price (plain decimal that fits decimal(12,2)), DuckDB dialect.
+_PRICE_READABLE_SQL = r"""(regexp_matches(price, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
+    AND TRY_CAST(regexp_replace(price, '^\s+|\s+$', '', 'g') AS DECIMAL(12,2)) IS NOT NULL)"""
+
+# Reference SQL (DuckDB dialect) for clean lines without, or with several, dimension matches.
+ORPHAN_FACT_LINES_SQL = f"""
+WITH f AS ({_FACT_MULTIPLICITY_SQL.replace("greatest(coalesce(c.n, 0), 1) * greatest(coalesce(p.n, 0), 1) AS mult",
+                                          "coalesce(c.n, 0) AS cn, coalesce(p.n, 0) AS pn")})
+SELECT s_sales_channel AS sales_channel,
+       count(*) AS lines,
+       count_if(cn = 0) AS no_customer,
+       count_if(pn = 0) AS no_product,
+       count_if(cn >= 2) AS multi_customer,
+       count_if(pn >= 2) AS multi_product,
+       CAST(sum(greatest(cn, 1) * greatest(pn, 1)) AS BIGINT) AS fact_rows
+FROM f GROUP BY 1
+"""
+
+# Reference SQL (DuckDB dialect) for clean customer emails held by several rows.
+DUPLICATE_CUSTOMER_EMAILS_SQL = """
+WITH c AS (SELECT internal_customer_id, lower(email) AS email FROM bronze_customers WHERE internal_customer_id IS NOT NULL),
+held AS (
+  SELECT email, count(*) AS rows, count(DISTINCT internal_customer_id) AS customers
+  FROM c WHERE email IS NOT NULL GROUP BY email HAVING count(*) >= 2
+),
+spell AS (SELECT lower(email) AS email, count(DISTINCT email) AS raw_spellings FROM bronze_customers WHERE email IS NOT NULL GROUP BY 1)
+SELECT h.email, h.rows, h.customers, CAST(coalesce(s.raw_spellings, 0) AS BIGINT) AS raw_spellings
+FROM held h LEFT JOIN spell s ON h.email = s.email
+ORDER BY h.rows DESC, h.email ASC
+"""
+
+_QUARANTINED_SQL = f"""
+SELECT item, CASE WHEN title IS NULL OR title = '' THEN 'titulo_vacio' ELSE 'precio_invalido' END AS quarantine_reason
+FROM bronze_products
+WHERE title IS NULL OR title = '' OR NOT coalesce({_PRICE_READABLE_SQL}, false)
+"""
+
+# Reference SQL (DuckDB dialect) for quarantined products per reason.
+QUARANTINE_BY_REASON_SQL = f"""
+WITH q AS ({_QUARANTINED_SQL}), total AS (SELECT count(*) AS n FROM bronze_products)
+SELECT quarantine_reason, count(*) AS rows, count(DISTINCT item) AS items, count(*) / max(total.n) AS share
+FROM q, total GROUP BY quarantine_reason ORDER BY rows DESC, quarantine_reason
+"""
+
+# Reference SQL (DuckDB dialect) for the number of quarantined product rows.
+QUARANTINE_COUNT_SQL = f"""
+SELECT count(*) AS cuarentena FROM ({_QUARANTINED_SQL})
+"""
+
+# Reference SQL (DuckDB dialect) for passes and failures of every quality rule.
+EXPECTATION_REPORT_SQL = f"""
+WITH o AS (
+  SELECT "order" IS NOT NULL AS has_order,
+         CASE WHEN regexp_matches(quantity, '^\\s*[+-]?[0-9]+\\s*$')
+              THEN TRY_CAST(regexp_replace(quantity, '^\\s+|\\s+$', '', 'g') AS INTEGER) END AS q,
+         CASE WHEN regexp_matches(f_order_amount, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*$')
+              THEN TRY_CAST(regexp_replace(f_order_amount, '^\\s+|\\s+$', '', 'g') AS DECIMAL(14,2)) END AS a
+  FROM bronze_order_lines
+),
+p AS (SELECT item FROM bronze_products WHERE title IS NOT NULL AND title <> '' AND coalesce({_PRICE_READABLE_SQL}, false))
+SELECT 'customers_silver' AS table_name, 'valid_customer_id' AS rule_name, 'drop' AS action,
+       count_if(internal_customer_id IS NOT NULL) AS passed, count_if(internal_customer_id IS NULL) AS failed FROM bronze_customers
+UNION ALL
+SELECT 'customers_silver', 'valid_email', 'report',
+       count_if(email IS NULL OR contains(email, '@')), count_if(NOT (email IS NULL OR contains(email, '@'))) FROM bronze_customers
+UNION ALL
+SELECT 'products_silver', 'valid_item', 'drop', count_if(item IS NOT NULL), count_if(item IS NULL) FROM p
+UNION ALL
+SELECT 'products_silver', 'valid_price', 'report', count(*), 0 FROM p
+UNION ALL
+SELECT 'orders_silver', 'positive_quantity', 'drop', count_if(coalesce(q > 0, false)), count_if(NOT coalesce(q > 0, false)) FROM o
+UNION ALL
+SELECT 'orders_silver', 'valid_amount', 'drop', count_if(coalesce(a >= 0, false)), count_if(NOT coalesce(a >= 0, false)) FROM o
+UNION ALL
+SELECT 'orders_silver', 'valid_order_id', 'drop', count_if(has_order), count_if(NOT has_order) FROM o
+"""
