@@ -468,8 +468,8 @@ WITH kept AS ({_KEPT_ORDER_LINES_SQL})
 SELECT s_sales_channel AS sales_channel,
        s_payment_method AS payment_method,
        count(*) AS lines,
-       count_if(s_order_status = 'Devolución') AS returns,
-       count_if(s_order_status = 'Devolución') / count(*) AS return_rate,
+       count_if(coalesce(s_order_status = 'Devolución', false)) AS returns,
+       count_if(coalesce(s_order_status = 'Devolución', false)) / count(*) AS return_rate,
        sum(CASE WHEN s_order_status = 'Devolución' THEN order_amount END) AS returned_amount
 FROM kept
 GROUP BY 1, 2
@@ -564,3 +564,23 @@ SELECT 'orders_silver', 'valid_amount', 'drop', count_if(coalesce(a >= 0, false)
 UNION ALL
 SELECT 'orders_silver', 'valid_order_id', 'drop', count_if(has_order), count_if(NOT has_order) FROM o
 """
+
+# Reference SQL (DuckDB dialect) for late and early raw lines per load run.
+LATE_ORDER_LINES_SQL = r"""
+WITH t AS (
+  SELECT RegisterDate AS register_date,
+         CASE WHEN regexp_matches("timestamp", '^[A-Z][a-z]{2} [1-9][0-9]? [0-9]{4}  [1-9][0-9]?:[0-9]{2}[AP]M$')
+              THEN try_strptime("timestamp", '%b %-d %Y  %-I:%M%p') END AS sale,
+         CASE WHEN regexp_matches(RegisterDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              THEN try_strptime(RegisterDate, '%Y-%m-%d %H:%M:%S') END AS run
+  FROM bronze_order_lines
+),
+d AS (SELECT *, CAST(floor((epoch(run) - epoch(sale)) / 60) AS BIGINT) AS delay FROM t)
+SELECT register_date,
+       count(*) AS lines,
+       count_if(sale IS NOT NULL AND run IS NOT NULL) AS parsed,
+       count_if(coalesce(delay > 60, false)) AS late,
+       max(delay) AS max_delay_minutes,
+       count_if(coalesce(sale > run, false)) AS early
+FROM d GROUP BY 1 ORDER BY 1
+"""
