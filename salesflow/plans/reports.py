@@ -584,3 +584,22 @@ SELECT register_date,
        count_if(coalesce(sale > run, false)) AS early
 FROM d GROUP BY 1 ORDER BY 1
 """
+
+# Reference SQL (DuckDB dialect) for sales per customer of the fact table:
+# each clean line joins every clean customer with its email and counts once
+# per matching clean product (at least once).
+CUSTOMER_SALES_SUMMARY_SQL = f"""
+WITH f AS ({_FACT_MULTIPLICITY_SQL.replace("greatest(coalesce(c.n, 0), 1) * greatest(coalesce(p.n, 0), 1) AS mult",
+                                          "greatest(coalesce(p.n, 0), 1) AS pmult")}),
+cust AS (SELECT internal_customer_id AS customer_id, lower(email) AS email_key FROM bronze_customers
+         WHERE internal_customer_id IS NOT NULL AND email IS NOT NULL)
+SELECT c.customer_id,
+       CAST(sum(f.pmult) AS BIGINT) AS lines,
+       CAST(sum(f.order_amount * f.pmult) AS DECIMAL(24,2)) AS ventas,
+       CAST(sum(f.qty * f.pmult) AS BIGINT) AS unidades,
+       CAST(sum(CASE WHEN f.s_order_status = 'Devolución' THEN f.pmult ELSE 0 END) AS BIGINT) AS returns,
+       min(f.sale_ts) AS first_sale,
+       max(f.sale_ts) AS last_sale
+FROM f JOIN cust c ON f.email_key = c.email_key
+GROUP BY c.customer_id
+"""
