@@ -132,3 +132,34 @@ def rows_to_sync(source: DataFrame, target: DataFrame | None, key: str = "order_
     if target is None:
         return src
     return src.join(target.select(key).distinct(), key, "left_anti")
+
+
+# Reference SQL (DuckDB dialect) for the per-batch capture report.
+CAPTURE_REPORT_SQL = """
+WITH r AS (SELECT * FROM app_order_requests),
+k AS (SELECT order_id, min(batch_id) AS first_batch FROM r WHERE order_id IS NOT NULL GROUP BY 1),
+fr AS (
+  SELECT r.order_id, min(r.request_id) AS first_request
+  FROM r JOIN k ON r.order_id = k.order_id AND r.batch_id = k.first_batch GROUP BY 1
+),
+s AS (SELECT DISTINCT order_id FROM app_orders),
+c AS (
+  SELECT r.batch_id,
+         CASE WHEN r.order_id IS NULL THEN 'rejected'
+              WHEN s.order_id IS NOT NULL THEN 'already_stored'
+              WHEN r.batch_id > k.first_batch THEN 'already_stored'
+              WHEN r.request_id = fr.first_request THEN 'inserted'
+              ELSE 'repeated_in_batch' END AS status
+  FROM r
+  LEFT JOIN s ON r.order_id = s.order_id
+  LEFT JOIN k ON r.order_id = k.order_id
+  LEFT JOIN fr ON r.order_id = fr.order_id
+)
+SELECT batch_id,
+       count(*) AS requests,
+       count_if(status = 'rejected') AS rejected,
+       count_if(status = 'already_stored') AS already_stored,
+       count_if(status = 'repeated_in_batch') AS repeated_in_batch,
+       count_if(status = 'inserted') AS inserted
+FROM c GROUP BY 1 ORDER BY 1
+"""
