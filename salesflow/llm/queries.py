@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import mixing, quality
+from salesflow.llm import mixing, quality, repeats, urls
 from salesflow.llm.common import load
 
 
@@ -24,3 +24,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and its source's target."""
     mixed = mixing.mix(load(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page may be used, by the rules or by its aliases."""
+    return urls.judge(load(spark, data_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses and keeps when repeated passages are cut out."""
+    cut = repeats.remove_repeats(load(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
