@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import mixing, quality, repeats, urls
+from salesflow.llm import mixing, near_duplicates, quality, repeats, urls
 from salesflow.llm.common import load
 
 
@@ -42,3 +42,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that every document belongs to."""
+    return near_duplicates.near_duplicates(load(spark, data_dir, "documents"))
