@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import mixing, near_duplicates, quality, repeats, urls
+from salesflow.llm import mixing, near_duplicates, quality, repeats, scoring, urls
 from salesflow.llm.common import load
 
 
@@ -47,3 +47,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts that every document belongs to."""
     return near_duplicates.near_duplicates(load(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of them is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return scoring.score_texts(load(spark, data_dir, "documents"), held_out)
