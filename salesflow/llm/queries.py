@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import mixing, near_duplicates, quality, repeats, scoring, urls
+from salesflow.llm import mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, urls
 from salesflow.llm.common import load
 
 
@@ -53,3 +53,15 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document; a fifth of them is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return scoring.score_texts(load(spark, data_dir, "documents"), held_out)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences."""
+    pieces = packing.packed_pieces(load(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector."""
+    vectors = load(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
