@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, urls
+from salesflow.llm import mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, urls, warc
 from salesflow.llm.common import load
 
 
@@ -65,3 +65,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth vector."""
     vectors = load(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page after a round trip through web archives and their index."""
+    return warc.archived_pages(load(spark, data_dir, "pages"))
