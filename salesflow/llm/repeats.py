@@ -40,7 +40,9 @@ STRETCH, WIDE, SHARD = 1024, 1 << 19, 1 << 21
 
 KEY = "seed long, h1 long, h2 long, strings int"
 STRETCHES = f"row long, start int, {KEY}, seeds long"
-FOUND = f"{KEY}, first int, last int, w1 long, w2 long, copies long"
+FOUND = f"{KEY}, first int, last int, bucket int, packed binary"
+#: A string of a widely dealt hash: its own hash, copies in its shard, and where it lies.
+STRING = np.dtype([("w", "S16"), ("copies", "<i8"), ("seed", "<i8"), ("h1", "<i8"), ("h2", "<i8"), ("strings", "<i4"), ("first", "<i4")])
 
 
 def stretches(length: int):
@@ -79,7 +81,7 @@ def stretches(length: int):
     return run
 
 
-def _intervals(run: np.ndarray, offset: np.ndarray, hit: np.ndarray):
+def _intervals(run: np.ndarray, hit: np.ndarray):
     """First and last positions in the arrays of maximal runs of hits within one stretch."""
     before = np.zeros(len(hit), bool)
     before[1:] = hit[:-1] & (run[1:] == run[:-1])
@@ -88,8 +90,8 @@ def _intervals(run: np.ndarray, offset: np.ndarray, hit: np.ndarray):
     return np.flatnonzero(hit & ~before), np.flatnonzero(hit & ~after)
 
 
-def _search_shard(rows: list[tuple], length: int) -> pd.DataFrame:
-    """Repeats among some stretches; for widely dealt hashes also every string's hash."""
+def _search_shard(rows: list[tuple], length: int, buckets: int) -> pd.DataFrame:
+    """Repeats among some stretches; of widely dealt hashes also the sorted strings, cut into buckets."""
     keys = pd.DataFrame(rows, columns=["seed", "h1", "h2", "strings", "copies", "wide", "raw"])
     text = np.frombuffer(b"".join(keys.pop("raw")), np.uint8)
     strings = keys["strings"].to_numpy(np.int64)
@@ -104,18 +106,28 @@ def _search_shard(rows: list[tuple], length: int) -> pd.DataFrame:
     same = same[place]
     weight = np.bincount(same, keys["copies"].to_numpy(np.float64)[run])[same]
 
-    first, last = _intervals(run, offset, weight > 1)
-    out = [keys.iloc[run[first]].assign(first=offset[first], last=offset[last], w1=0, w2=0, copies=0)]
+    first, last = _intervals(run, weight > 1)
+    out = keys.iloc[run[first]][["seed", "h1", "h2", "strings"]].assign(first=offset[first], last=offset[last], bucket=-1, packed=None)
     wide = np.flatnonzero(keys["wide"].to_numpy(bool)[run])
-    if len(wide):
-        one = wide[np.unique(same[wide], return_index=True)[1]]
-        w1, w2 = Spans(text).of(place[one], length)
-        out.append(keys.iloc[run[one]].assign(
-            first=offset[one], last=offset[one], w1=w1.view(np.int64), w2=w2.view(np.int64), copies=weight[one].astype(np.int64)))
-    return pd.concat(out)[["seed", "h1", "h2", "strings", "first", "last", "w1", "w2", "copies"]]
-
-
-def search(length: int):
+    if not len(wide):
+        return out
+    one = wide[np.unique(same[wide], return_index=True)[1]]
+    halves = np.stack(Spans(text).of(place[one], length), 1)
+    strings_ = np.empty(len(one), STRING)
+    strings_["w"] = np.ascontiguousarray(halves.astype(">u8")).view("S16").ravel()
+    strings_["copies"], strings_["first"] = weight[one], offset[one]
+    for name in ("seed", "h1", "h2", "strings"):
+        strings_[name] = keys[name].to_numpy()[run[one]]
+    order = np.argsort(halves[:, 0])
+    bucket = ((halves[order, 0] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    cuts = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1))
+    parts = [part.tobytes() for part in np.split(strings_[order], cuts[1:])]
+    packed = pd.DataFrame({"bucket": bucket[cuts].astype(np.int32), "packed": parts})
+    packed = packed.assign(seed=0, h1=0, h2=0, strings=0, first=0, last=0)
+    return pd.concat([out, packed[out.columns]])
+
+
+def search(length: int, buckets: int):
     """Maps stretches sorted by hash to the repeats in them, one shard after the other."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,29 +143,25 @@ def search(length: int):
                     rows, held = rows + group, held + grown
                     group, grown = [], 0
                     if rows and held + WIDE + size > SHARD - 8:
-                        yield _search_shard(rows, length)
+                        yield _search_shard(rows, length, buckets)
                         rows, held = [], 0
                 group.append(row)
                 grown += size
         if rows or group:
-            yield _search_shard(rows + group, length)
+            yield _search_shard(rows + group, length, buckets)
 
     return run
 
 
-def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def merge(bucket: pd.DataFrame) -> pd.DataFrame:
     """Strings that lie in several shards, found by binary search in their merged order."""
-    parts = list(batches)
-    if not parts:
-        return
-    rows = pd.concat(parts)
-    halves = np.stack([rows["w1"].to_numpy(np.int64), rows["w2"].to_numpy(np.int64)], 1)
-    keys = np.ascontiguousarray(halves.astype(">i8")).view("S16").ravel()
-    order = np.argsort(keys, kind="stable")
-    ranked = keys[order]
-    copies = np.concatenate([[0], np.cumsum(rows["copies"].to_numpy(np.int64)[order])])
-    total = copies[np.searchsorted(ranked, keys, "right")] - copies[np.searchsorted(ranked, keys, "left")]
-    yield rows[(total > 1) & (rows["copies"].to_numpy() == 1)]
+    strings = np.concatenate([np.frombuffer(part, STRING) for part in bucket["packed"]])
+    order = np.argsort(strings["w"], kind="stable")
+    ranked = strings["w"][order]
+    copies = np.concatenate([[0], np.cumsum(strings["copies"][order])])
+    total = copies[np.searchsorted(ranked, strings["w"], "right")] - copies[np.searchsorted(ranked, strings["w"], "left")]
+    found = strings[(total > 1) & (strings["copies"] == 1)]
+    return pd.DataFrame({name: found[name] for name in ("seed", "h1", "h2", "strings", "first")} | {"last": found["first"]})
 
 
 def _ranges(spans: pd.Series) -> tuple[list[list[int]], int]:
@@ -189,12 +197,15 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     dealt = kinds.join(weights, "seed").select(
         *key, "copies", F.col("at.row").alias("row"), F.col("at.start").alias("start"),
         (F.col("shards") > 1).alias("wide"), F.pmod("h1", "shards").alias("shard"))
+    dealt = stored(dealt, "repeats-dealt")
+    # As many buckets as shards that need merging, so that a bucket holds about as much as a shard.
+    buckets = max(1, dealt.filter("wide").select("seed", "shard").distinct().count())
     bytes_ = texts.join(dealt, "row").select(*key, "copies", "wide", "shard", F.substring("raw", F.col("start") + 1, size).alias("raw"))
     sharded = bytes_.repartition("seed", "shard").sortWithinPartitions("seed", "shard")
-    found = stored(sharded.mapInPandas(search(length), FOUND), "repeats-found")
+    found = stored(sharded.mapInPandas(search(length, buckets), FOUND), "repeats-found")
 
-    inside = found.filter("copies = 0")
-    across = found.filter("copies > 0").repartitionByRange("w1", "w2").mapInPandas(merge, FOUND)
+    inside = found.filter("bucket < 0").drop("bucket", "packed")
+    across = found.filter("bucket >= 0").groupBy("bucket").applyInPandas(merge, f"{KEY}, first int, last int")
     strings = inside.unionByName(across).select(*key, "first", "last")
     spans = shared.join(strings, key).select(
         "row", F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end")).alias("span"))
