@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,11 +31,17 @@ STEP = 8
 #: How the vocabulary splits texts before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct parts of texts that a task remembers the ids of, and pieces ranked in one task.
-REMEMBERED, RANKED = 1_000_000, 50_000
+REMEMBERED, RANKED = 2_000_000, 50_000
+#: Texts that are split and encoded in one go.
+TOGETHER = 200
 
 
+@lru_cache(maxsize=1)
 def encoder(vocabulary: str):
-    """A function from texts to their ids as little-endian 32-bit numbers."""
+    """A function from some texts to the ids of each, as little-endian 32-bit numbers.
+
+    A worker process keeps it, with the ids it has seen, from task to task.
+    """
     import regex
     from tokenizers import Tokenizer
 
@@ -43,16 +50,15 @@ def encoder(vocabulary: str):
     split = regex.compile(SPLIT).findall
     known: dict[str, bytes] = {}
 
-    def encode(text: str) -> bytes:
-        parts = split(text)
-        new = [part for part in set(parts) if part not in known]
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(parts))
-            for part, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[part] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([known[part] for part in parts])
+    def encode(texts: list[str]) -> list[bytes]:
+        parts = [split(text) for text in texts]
+        distinct = set().union(*parts)
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = [part for part in distinct if part not in known]
+        for part, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[part] = np.array(found.ids, "<u4").tobytes()
+        return [b"".join([known[part] for part in some]) for some in parts]
 
     return encode
 
@@ -65,8 +71,10 @@ def tokenise(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "") + end
+            texts = [text or "" for text in batch["text"]]
+            encoded = (ids for i in range(0, len(texts), TOGETHER) for ids in encode(texts[i:i + TOGETHER]))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
+                ids += end
                 n = len(ids) // 4
                 out += [(row, doc_id, n, s, min(length, n - s), ids[4 * s:4 * (s + length)]) for s in range(0, n, length)]
                 row += 1
