@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.session import new_run_dir
+
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits
 # and the row number within the partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -39,6 +41,10 @@ def dense_index(
     partitions before them (a table with one row per partition).  An input
     ordinal breaks ties, so many rows with one key still spread over several
     partitions, and rows with equal keys take consecutive positions.
+
+    The numbered rows are written to the shared folder once.  Positions and
+    offsets both come from that copy: planned separately, the two could sample
+    different range boundaries.
     """
     parts = num_partitions or max(_parallelism(df), 1)
     tie = "__dense_tie"
@@ -50,6 +56,9 @@ def dense_index(
         .withColumn("__dense_pos", F.monotonically_increasing_id())
         .withColumn("__dense_part", F.shiftright("__dense_pos", _ROW_BITS))
     )
+    path = new_run_dir(df.sparkSession, "dense-index")
+    numbered.write.parquet(path)
+    numbered = df.sparkSession.read.schema(numbered.schema).parquet(path)
     offsets = (
         numbered.groupBy("__dense_part")
         .agg(F.count(F.lit(1)).alias("__dense_n"))

@@ -9,6 +9,8 @@ append safe: completed batch ids are skipped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,17 +37,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def publish(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as the Parquet folder ``path`` unless it exists; True when this call made it.
+
+    The files are written to a hidden folder beside it, which is renamed when
+    complete.  A run that stops half way leaves nothing that a reader sees, and
+    the next call writes everything again.  Needs a store with atomic renames.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(target):
+        return False
+    staged = f"{path.rstrip('/').rpartition('/')[0]}/.staged-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    if not store.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+        raise OSError(f"{staged} could not be renamed to {path}")
+    return True
+
+
 def seed_table(seed: DataFrame, target: str) -> bool:
     """Create ``target`` as an exact copy of ``seed`` unless it already exists.
 
     Returns True when this call created the table.  A later call, even with a
     changed seed, leaves the existing table untouched.
     """
-    spark = seed.sparkSession
-    if table_exists(spark, target):
-        return False
-    seed.write.mode("ignore").parquet(target)
-    return True
+    return publish(seed, target)
 
 
 def seed_tables(spark: SparkSession, seeds: dict[str, DataFrame], namespace: str) -> DataFrame:

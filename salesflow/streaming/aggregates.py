@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.time import hour_start
 from salesflow.plans import cleaning
 from salesflow.plans.monitoring import confusion_matrix
-from salesflow.sources.tables import table_exists
+from salesflow.sources.tables import publish
 
 EPOCH = "_epoch"
 
@@ -27,9 +27,7 @@ def snapshot_writer(target: str):
     """foreachBatch function writing each epoch's complete result once."""
 
     def write(batch: DataFrame, epoch: int) -> None:
-        if table_exists(batch.sparkSession, f"{target}/{EPOCH}={epoch}"):
-            return
-        batch.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("append").partitionBy(EPOCH).parquet(target)
+        publish(batch, f"{target}/{EPOCH}={epoch}")
 
     return write
 

@@ -12,21 +12,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesflow.sources import app_orders
 from salesflow.sources.schemas import APP_ORDER_COLUMNS, APP_REQUEST_SCHEMA
-from salesflow.sources.tables import table_exists
+from salesflow.sources.tables import publish
 
 EPOCH = "_epoch"
 SEED_EPOCH = -1
 
 
 def seed_store(stored: DataFrame, target: str) -> None:
-    if not table_exists(stored.sparkSession, f"{target}/{EPOCH}={SEED_EPOCH}"):
-        stored.select(*APP_ORDER_COLUMNS).withColumn(EPOCH, F.lit(SEED_EPOCH).cast("long")).write.mode(
-            "append"
-        ).partitionBy(EPOCH).parquet(target)
+    publish(stored.select(*APP_ORDER_COLUMNS), f"{target}/{EPOCH}={SEED_EPOCH}")
 
 
 def read_store(spark: SparkSession, target: str) -> DataFrame:
@@ -50,10 +46,8 @@ def capture_stream(
 
     def apply(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        if table_exists(s, f"{target}/{EPOCH}={epoch}"):
-            return
         new = app_orders.insert_if_absent(read_store(s, target), app_orders.conform_requests(batch))
-        new.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("append").partitionBy(EPOCH).parquet(target)
+        publish(new, f"{target}/{EPOCH}={epoch}")
 
     writer = requests.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.queryName(f"app_capture_{uuid.uuid4().hex[:8]}")

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from salesflow.operators.quality import Rule, expect_or_drop, observe_rules
 from salesflow.plans import cleaning, facts
 from salesflow.sources.schemas import BATCH_COLUMN, RAW_COLUMNS, string_schema
-from salesflow.sources.tables import table_exists, table_path
+from salesflow.sources.tables import publish, table_exists, table_path
 
 EPOCH_COLUMN = "_epoch"
 
@@ -158,10 +158,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(*[c for c in (BATCH_COLUMN, EPOCH_COLUMN) if c in df.columns])
 
 
-def _epoch_done(spark: SparkSession, target: str, epoch: int) -> bool:
-    return table_exists(spark, f"{target}/{EPOCH_COLUMN}={epoch}")
-
-
 def start_fact_table(spark: SparkSession, layout: Layout, continuous: bool = False, interval: str = "5 seconds"):
     """Stream clean orders into the fact table, joining dimensions as they stand per micro-batch."""
     orders_path = layout.table("orders_silver")
@@ -170,11 +166,9 @@ def start_fact_table(spark: SparkSession, layout: Layout, continuous: bool = Fal
     customers_path, products_path = layout.table("customers_silver"), layout.table("products_silver")
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        if _epoch_done(batch.sparkSession, target, epoch):
-            return
         s = batch.sparkSession
         fact = facts.fact_orders(batch, read_table(s, customers_path), read_table(s, products_path))
-        fact.withColumn(EPOCH_COLUMN, F.lit(epoch).cast("long")).write.mode("append").partitionBy(EPOCH_COLUMN).parquet(target)
+        publish(fact, f"{target}/{EPOCH_COLUMN}={epoch}")
 
     writer = orders.writeStream.foreachBatch(write_batch).option("checkpointLocation", layout.checkpoint("fact_orders"))
     return _trigger(writer.queryName(f"fact_orders_{uuid.uuid4().hex[:8]}"), continuous, interval).start()

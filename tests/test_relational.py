@@ -48,3 +48,10 @@ def test_sample_dimension_picks_by_index(spark):
     assert [r.name for r in got] == ["a", "b", "c", "d", "e"]
     empty = dim.filter(F.lit(False))
     assert sample_dimension(rows, F.col("u"), empty, ["name"]).count() == 0
+
+
+def test_dense_index_beyond_the_range_sample(spark):
+    df = spark.range(400_000).selectExpr("CAST(hash(id) % 90000 AS STRING) AS key", "repeat('x', 20) AS other").repartition(6)
+    out = dense_index(df, ["key"], num_partitions=9)
+    low, high, distinct, rows = out.selectExpr("min(idx)", "max(idx)", "count(DISTINCT idx)", "count(*)").first()
+    assert (low, high, distinct, rows) == (0, 399_999, 400_000, 400_000)
