@@ -21,77 +21,97 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.common import stored
 
-SHARD, BLOCK = 4096, 512
-DEGREE, BEAM, RELAX = 24, 80, 1.2
+SHARD, BLOCK = 8192, 512
+#: Neighbours that pruning keeps of a node, and beams for building and for queries.
+DEGREE, BUILD_BEAM, BEAM, RELAX = 24, 32, 80, 1.2
+#: Nodes of a beam that a step follows at once.
+FOLLOWED = 4
 
 
-def beam_search(graph: np.ndarray, points: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``beam`` nearest nodes found for every query, nearest first; -1 where there are fewer."""
-    rows = np.arange(len(queries))
-    seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, -1] = True  # -1 stands for no node
+def beam_search(graph: np.ndarray, points: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+    """The ``beam`` points of largest inner product found for every query, largest first; -1 where there are fewer."""
     ids = np.full((len(queries), beam), -1)
-    far = np.full((len(queries), beam), np.inf)
+    worth = np.full((len(queries), beam), -np.inf, np.float32)
     open_ = np.zeros((len(queries), beam), bool)
-    ids[:, 0], seen[:, 0], open_[:, 0] = 0, True, True
-    far[:, 0] = ((queries - points[0]) ** 2).sum(1)
-    while open_.any():
-        pick = np.argmax(open_, 1)
-        active = open_[rows, pick]
-        near = np.where(active[:, None], graph[ids[rows, pick]], -1)
-        open_[rows, pick] = False
-        near = np.where(seen[rows[:, None], near], -1, near)
-        seen[rows[:, None], near] = True
-        gap = queries[:, None] - points[near]
-        distance = np.where(near < 0, np.inf, np.einsum("qrd,qrd->qr", gap, gap))
-        ids, far = np.concatenate([ids, near], 1), np.concatenate([far, distance], 1)
-        open_ = np.concatenate([open_, near >= 0], 1)
-        order = np.argsort(far, 1, kind="stable")[:, :beam]
-        ids, far, open_ = (np.take_along_axis(x, order, 1) for x in (ids, far, open_))
-    return np.where(np.isfinite(far), ids, -1), far
+    ids[:, 0], worth[:, 0], open_[:, 0] = 0, queries @ points[0], True
+    # The column of the step in which a query met a node; the last one stands for no node.
+    met = np.full((len(queries), len(points) + 1), -1, np.int32)
+    met[:, [0, -1]] = 0
+    width = FOLLOWED * graph.shape[1]
+    column = np.arange(width, dtype=np.int32)
+    while len(live := np.flatnonzero(open_.any(1))):
+        row = live[:, None]
+        pick = np.argsort(np.where(open_[live], -worth[live], np.inf), 1)[:, :FOLLOWED]
+        follow = np.where(open_[row, pick], ids[row, pick], -1)
+        open_[row, pick] = False
+        near = np.where(follow[..., None] < 0, -1, graph[follow]).reshape(len(live), width)
+        column = column + width
+        fresh = met[row, near] < 0
+        near = np.where(fresh, near, -1)
+        met[row, near] = column
+        fresh &= met[row, near] == column  # one of several ways to the same node
+        at, where = np.nonzero(fresh)
+        found = np.full(near.shape, -np.inf, np.float32)
+        found[at, where] = np.einsum("nd,nd->n", points[near[at, where]], queries[live[at]])
+        every = np.concatenate([worth[live], found], 1)
+        order = np.argsort(-every, 1)[:, :beam]
+        worth[live] = np.take_along_axis(every, order, 1)
+        ids[live] = np.take_along_axis(np.concatenate([ids[live], near], 1), order, 1)
+        open_[live] = np.take_along_axis(np.concatenate([open_[live], fresh], 1), order, 1)
+    return np.where(np.isfinite(worth), ids, -1)
 
 
 def prune(points: np.ndarray, nodes: np.ndarray, offered: np.ndarray, degree: int) -> np.ndarray:
     """Up to ``degree`` of the offered neighbours per node: the nearest, without those that a kept one is much nearer to."""
-    offered = np.where(offered == nodes[:, None], -1, offered)
-    gap = points[nodes][:, None] - points[offered]
-    far = np.where(offered < 0, np.inf, np.einsum("qrd,qrd->qr", gap, gap))
     kept = np.full((len(nodes), degree), -1)
-    rows = np.arange(len(nodes))
-    for k in range(degree):
-        pick = np.argmin(far, 1)
-        there = np.isfinite(far[rows, pick])
-        if not there.any():
-            break
-        chosen = offered[rows, pick]
-        kept[:, k] = np.where(there, chosen, -1)
-        gap = points[offered] - points[chosen][:, None]
-        covered = RELAX**2 * np.einsum("qrd,qrd->qr", gap, gap) <= far
-        far = np.where(covered & there[:, None], np.inf, far)
-        far[rows, pick] = np.inf
+    square = float(points[0] @ points[0])
+    for start in range(0, len(nodes), BLOCK):
+        part = slice(start, start + BLOCK)
+        some, rows = offered[part], np.arange(len(nodes[part]))
+        there = points[some]
+        between = square - there @ there.transpose(0, 2, 1)
+        far = square - (there @ points[nodes[part]][:, :, None])[..., 0]
+        far[(some < 0) | (some == nodes[part][:, None])] = np.inf
+        for k in range(degree):
+            pick = np.argmin(far, 1)
+            left = np.isfinite(far[rows, pick])
+            if not left.any():
+                break
+            kept[part][:, k] = np.where(left, some[rows, pick], -1)
+            far[left[:, None] & (RELAX**2 * between[rows, pick] <= far)] = np.inf
+            far[rows, pick] = np.inf
     return kept
 
 
-def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM) -> np.ndarray:
-    """Neighbours of every point; searches start from point 0."""
-    n = len(points)
-    random = np.random.default_rng(n)
-    graph = random.integers(0, n, (n, degree))
-    for _ in range(2):
-        for batch in np.array_split(random.permutation(n), -(-n // BLOCK)):
-            found, _far = beam_search(graph, points, points[batch], beam)
-            graph[batch] = prune(points, batch, np.concatenate([found, graph[batch]], 1), degree)
-            # The new neighbours learn of the batch too, up to twice the degree at a time.
-            source, target = np.repeat(batch, degree), graph[batch].ravel()
-            source, target = source[target >= 0], target[target >= 0]
-            order = np.argsort(target, kind="stable")
-            source, target = source[order], target[order]
-            nodes, first = np.unique(target, return_index=True)
-            nth = np.arange(len(target)) - np.repeat(first, np.diff(np.append(first, len(target))))
-            offered = np.full((len(nodes), 2 * degree), -1)
-            fits = nth < 2 * degree
-            offered[np.searchsorted(nodes, target[fits]), nth[fits]] = source[fits]
-            graph[nodes] = prune(points, nodes, np.concatenate([graph[nodes], offered], 1), degree)
+def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM) -> np.ndarray:
+    """Up to twice ``degree`` neighbours of every point, for points of equal length; searches start from point 0.
+
+    Points join in blocks.  A search through the graph so far, and the block
+    itself, propose neighbours.  These learn of the new points in turn, and are
+    pruned when they have no room left.
+    """
+    n, room = len(points), 2 * degree
+    order = np.concatenate([[0], 1 + np.random.default_rng(n).permutation(n - 1)])
+    graph = np.full((n, room), -1)
+    for start in range(0, n, BLOCK):
+        batch = order[start:start + BLOCK]
+        offered = batch[np.argsort(-(points[batch] @ points[batch].T), 1)[:, :beam]]
+        if start:
+            offered = np.concatenate([offered, beam_search(graph, points, points[batch], beam)], 1)
+        new = prune(points, batch, offered, degree)
+        graph[batch, :degree] = new
+        source, target = np.repeat(batch, degree)[new.ravel() >= 0], new[new >= 0]
+        by_target = np.argsort(target, kind="stable")
+        source, target = source[by_target], target[by_target]
+        nodes, first, count = np.unique(target, return_index=True, return_counts=True)
+        nth = np.arange(len(target)) - np.repeat(first, count)
+        heard = np.full((len(nodes), room), -1)
+        heard[np.searchsorted(nodes, target[nth < room]), nth[nth < room]] = source[nth < room]
+        both = -np.sort(-np.concatenate([graph[nodes], heard], 1), 1)
+        full = both[:, room] >= 0
+        graph[nodes[~full]] = both[~full, :room]
+        graph[nodes[full]] = -1
+        graph[nodes[full], :degree] = prune(points, nodes[full], both[full], degree)
     return graph
 
 
@@ -127,7 +147,7 @@ def search_shards(k: int):
                 graph = np.frombuffer(row.graph, np.int32).reshape(row.size, -1)
                 queries = np.stack([np.asarray(q["embedding"], np.float32) for q in row.queries])
                 query_ids = np.array([q["vec_id"] for q in row.queries])
-                found, _ = beam_search(graph, _level(vectors), np.pad(queries, ((0, 0), (0, 1))), BEAM)
+                found = beam_search(graph, _level(vectors), np.pad(queries, ((0, 0), (0, 1))), BEAM)
                 exact = np.einsum("qd,qrd->qr", queries.astype(np.float64), vectors[found].astype(np.float64))
                 who = np.where(found[..., None] < 0, -1, ids[found]).reshape(len(queries), -1)
                 score = np.repeat(exact, ids.shape[1], 1)
@@ -152,7 +172,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     rows = sound(vectors)
     shards = rows.count() // SHARD + 1
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    index = stored(dealt.groupBy("shard").applyInPandas(
+    # A stated number of partitions keeps small shards in tasks of their own.
+    index = stored(dealt.repartition(2 * shards, "shard").groupBy("shard").applyInPandas(
         index_shard(k + 1), "shard long, size int, vectors binary, ids binary, graph binary"), "neighbours-index")
     asked = sound(queries)
     blocks = asked.groupBy(F.pmod(F.xxhash64(F.lit("block"), "vec_id"), F.lit(asked.count() // BLOCK + 1)).alias("block")).agg(
