@@ -61,9 +61,8 @@ CLEAN_SOURCES = {
 def _one_clean_table(spark, data_dir, name):
     common.prepare_session(spark)
     _, layout = _fresh(spark, data_dir, name, tables=(CLEAN_SOURCES[name],))
-    query, table, rules = refresh.start_clean_table(spark, layout, name)
+    query = refresh.start_clean_table(spark, layout, name)
     query.awaitTermination()
-    refresh.record_expectations(spark, layout, "single", table, rules, query)
     return refresh.read_table(spark, layout.table(name))
 
 
@@ -117,9 +116,8 @@ def change_feed_orders_silver(spark, data_dir, start_batch: int = 1, end_batch:
     """Clean order lines gained in a range of load runs (default: all runs)."""
     common.prepare_session(spark)
     run, layout = _fresh(spark, data_dir, "change_feed_orders_silver", orders_by_run=True, tables=("orders",))
-    query, table, rules = refresh.start_clean_table(spark, layout, "orders_silver")
+    query = refresh.start_clean_table(spark, layout, "orders_silver")
     query.awaitTermination()
-    refresh.record_expectations(spark, layout, "single", table, rules, query)
     path = layout.table("orders_silver")
     if end_batch is None:
         end_batch = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0] or 0
@@ -192,6 +190,6 @@ def refresh_expectation_log(spark, data_dir):
         refresh.refresh_pipeline(spark, raw, f"{run}/out")
     out = f"{run}/out"
     log = spark.read.parquet(f"{out}/gen={refresh.current_generation(spark, out)}/_expectations")
-    return log.select("table_name", "rule_name", "action", "passed", "failed", "run_id", "batch").orderBy(
+    return log.select("table_name", "rule_name", "action", "passed", "failed", "run_id", F.col("batch").cast("long")).orderBy(
         "table_name", "rule_name", "run_id", "batch"
     )

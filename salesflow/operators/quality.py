@@ -59,11 +59,6 @@ def expectation_counts(df: DataFrame, table_name: str, rules: list[Rule]) -> Dat
     return wide.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*entries)))
 
 
-def observe_rules(df: DataFrame, name: str, rules: list[Rule]) -> DataFrame:
-    """Attach rule counts to a (streaming) DataFrame as observed metrics."""
-    return df.observe(name, *rule_metrics(rules))
-
-
 def split_valid(df: DataFrame, valid: Column) -> tuple[DataFrame, DataFrame]:
     """Route each row to exactly one side; a NULL predicate routes to rejected."""
     ok = F.coalesce(valid, F.lit(False))

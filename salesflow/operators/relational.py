@@ -12,17 +12,6 @@ from salesflow.session import new_run_dir
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
-# A dimension joined by broadcast may hold at most this many rows (the joins
-# carry a handful of short text columns, a few hundred bytes per row, so the
-# broadcast stays within a few hundred megabytes); above it the join
-# shuffles with salted keys instead.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-# Copies of each dimension row in a salted join; a hot key is spread over this
-# many tasks.
-DEFAULT_SALT_BUCKETS = 16
-
-
 def _parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
@@ -86,59 +75,31 @@ def sample_dimension(
     pick: Column,
     dim: DataFrame,
     order_by: list[str],
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     keep_index: str | None = None,
 ) -> DataFrame:
     """Join each row to the dimension row at index ``floor(pick * count)``.
 
     ``pick`` is a uniform draw in [0, 1), so this samples the dimension with
-    replacement.  The count is one number computed before the join; it also
-    bounds the dimension's size for the broadcast decision.  Rows of an empty
-    dimension join nothing.
+    replacement.  The count is one number computed before the join.  Rows of an
+    empty dimension join nothing.
     """
     indexed = dense_index(dim, order_by, name="__pick_idx")
     n = dim.count()
     picked = rows.withColumn("__pick_idx", F.floor(pick * F.lit(n)).cast("long"))
-    right = F.broadcast(indexed) if n <= broadcast_rows else indexed
-    joined = picked.join(right, "__pick_idx", "inner")
+    joined = picked.join(indexed, "__pick_idx", "inner")
     return joined.withColumnRenamed("__pick_idx", keep_index) if keep_index else joined.drop("__pick_idx")
 
 
-def enrich(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    salt_by: list[str] | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
+def enrich(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Left equi-join of facts (batch or stream) to a static dimension.
 
     NULL keys never match and duplicate dimension rows multiply the fact row.
-    The dimension is counted first: up to ``broadcast_rows`` rows it is
-    broadcast, so facts are not shuffled at all.  Above that, both sides are
-    shuffled on (key, salt): every dimension row is copied into
-    ``salt_buckets`` salts and each fact row takes the salt given by a hash
-    of ``salt_by`` columns, so a key held by a third of all facts still
-    spreads over ``salt_buckets`` tasks.
+    Spark picks the join by the dimension's bytes.  Where it shuffles, adaptive
+    execution splits the partition of a hot key by its size, so the tasks for
+    such a key grow in number with its rows.
     """
-    n = dim.count()
-    cond = F.col(f"__f.{fact_key}") == F.col(f"__d.{dim_key}")
-    if n <= broadcast_rows:
-        joined = facts.alias("__f").join(F.broadcast(dim.alias("__d")), cond, "left")
-        return joined.select("__f.*", *[F.col(f"__d.{c}") for c in dim.columns])
-    salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    salt_cols = salt_by or facts.columns
-    salted_facts = facts.withColumn(
-        "__salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salt_buckets)).cast("int")
-    )
-    joined = salted_facts.alias("__f").join(
-        salted_dim.alias("__d"), cond & (F.col("__f.__salt") == F.col("__d.__salt")), "left"
-    )
-    return joined.select(
-        *[F.col(f"__f.{c}") for c in facts.columns], *[F.col(f"__d.{c}") for c in dim.columns]
-    )
+    joined = facts.alias("__f").join(dim.alias("__d"), F.col(f"__f.{fact_key}") == F.col(f"__d.{dim_key}"), "left")
+    return joined.select("__f.*", *[F.col(f"__d.{c}") for c in dim.columns])
 
 
 def spread_for_fan_out(df: DataFrame, n: int, rows_per_partition: int = 2_000_000) -> DataFrame:

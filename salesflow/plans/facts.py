@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.operators.relational import DEFAULT_BROADCAST_ROWS, enrich
+from salesflow.operators.relational import enrich
 from salesflow.sources.schemas import BATCH_COLUMN
 
 FACT_ORDER_COLUMNS = [
@@ -36,7 +36,6 @@ def fact_orders(
     orders: DataFrame,
     customers: DataFrame,
     products: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Order lines joined to customers (by email) and products (by item).
 
@@ -51,9 +50,8 @@ def fact_orders(
     o = orders.select(*order_cols)
     c = customers.select(F.col("email").alias("__c_email"), *[F.col(a).alias(f"__c_{a}") for a, _ in FACT_CUSTOMER_COLUMNS])
     p = products.select(F.col("item").alias("__p_item"), *[F.col(a).alias(f"__p_{a}") for a, _ in FACT_PRODUCT_COLUMNS])
-    salt = ["order_id", "item", "order_ts", "quantity", "order_amount"]
-    j = enrich(o, c, "email", "__c_email", salt_by=salt, broadcast_rows=broadcast_rows)
-    j = enrich(j, p, "item", "__p_item", salt_by=salt, broadcast_rows=broadcast_rows)
+    j = enrich(o, c, "email", "__c_email")
+    j = enrich(j, p, "item", "__p_item")
     out = [F.col(a).alias(b) for a, b in FACT_ORDER_COLUMNS]
     out += [F.col(f"__c_{a}").alias(b) for a, b in FACT_CUSTOMER_COLUMNS]
     out += [F.col(f"__p_{a}").alias(b) for a, b in FACT_PRODUCT_COLUMNS]

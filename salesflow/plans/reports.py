@@ -275,9 +275,8 @@ def orphan_fact_lines(orders: DataFrame, customers: DataFrame, products: DataFra
     """
     c = customers.filter(F.col("email").isNotNull()).groupBy(F.col("email").alias("__ck")).agg(F.count(F.lit(1)).alias("__cn"))
     p = products.filter(F.col("item").isNotNull()).groupBy(F.col("item").alias("__pk")).agg(F.count(F.lit(1)).alias("__pn"))
-    salt = ["order_id", "item", "order_ts"]
-    o = orders.select("sales_channel", "email", "item", "order_id", "order_ts")
-    j = enrich(enrich(o, c, "email", "__ck", salt_by=salt), p, "item", "__pk", salt_by=salt)
+    o = orders.select("sales_channel", "email", "item")
+    j = enrich(enrich(o, c, "email", "__ck"), p, "item", "__pk")
     cn = F.coalesce(F.col("__cn"), F.lit(0))
     pn = F.coalesce(F.col("__pn"), F.lit(0))
     return j.groupBy("sales_channel").agg(

@@ -78,8 +78,8 @@ def capture_report(stored: DataFrame, requests: DataFrame) -> DataFrame:
         F.min_by(F.struct("batch_id", "request_id"), F.struct("batch_id", "request_id")).alias("__first")
     ).select("__k", F.col("__first.batch_id").alias("__first_batch"), F.col("__first.request_id").alias("__first_request"))
     in_store = stored.select(F.col("order_id").alias("__s")).distinct().withColumn("__stored", F.lit(True))
-    classified = enrich(keyed, firsts, "order_id", "__k", salt_by=["request_id"])
-    classified = enrich(classified, in_store, "order_id", "__s", salt_by=["request_id"])
+    classified = enrich(keyed, firsts, "order_id", "__k")
+    classified = enrich(classified, in_store, "order_id", "__s")
     status = (
         F.when(F.col("__stored"), "already_stored")
         .when(F.col("batch_id") > F.col("__first_batch"), "already_stored")

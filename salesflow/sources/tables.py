@@ -2,7 +2,7 @@
 
 A namespace is a folder; each table is a sub-folder.  Raw tables are
 append-only.  Appended load runs are stored in ``_batch_id=<n>`` partition
-folders, which Spark publishes only when the write job commits, so a batch
+folders, which the write job renames into place when complete, so a batch
 folder that exists is a batch that is complete.  That makes re-running an
 append safe: completed batch ids are skipped.
 """
@@ -78,50 +78,31 @@ def seed_tables(spark: SparkSession, seeds: dict[str, DataFrame], namespace: str
     return counts
 
 
-def batch_log(target: str) -> str:
-    """Folder of the commit log of a batch-appended table (hidden from readers by its '_')."""
-    return f"{target}/_batches"
-
-
 def completed_batch_ids(spark: SparkSession, target: str) -> list[int]:
-    """Batch ids already published in ``target``, from its commit log.
+    """Batch ids already published in ``target``: the names of its batch folders.
 
-    The log holds one row per batch, so it is bounded by the number of load
-    runs and never requires listing or opening data files.
+    There is one folder per load run, and no data file is opened.
     """
-    log = batch_log(target)
-    if not table_exists(spark, log):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(path):
         return []
-    return sorted(r[0] for r in spark.read.parquet(log).select(BATCH_COLUMN).distinct().collect())
-
-
-def completed_batches(spark: SparkSession, target: str) -> DataFrame:
-    """Batch ids already published in ``target`` (one row each)."""
-    log = batch_log(target)
-    if not table_exists(spark, log):
-        return spark.createDataFrame([], f"{BATCH_COLUMN} long")
-    return spark.read.parquet(log).select(BATCH_COLUMN).distinct()
+    names = [entry.getPath().getName() for entry in store.listStatus(path)]
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH_COLUMN}="))
 
 
-def append_by_name(
-    df: DataFrame,
-    target: str,
-    columns: list[str],
-    batch_id: int | None = None,
-    files_per_batch: int = 1,
-) -> list[int]:
+def append_by_name(df: DataFrame, target: str, columns: list[str], batch_id: int | None = None) -> list[int]:
     """Append rows to ``target`` by column name, each batch exactly once.
 
     ``columns`` is the target's column list; input columns are matched by
     name in any order, missing ones become NULL, extra ones are ignored.
     Batch ids come from ``batch_id`` or from the input's ``_batch_id``
-    column.  Batches in the target's commit log are skipped.  The others are
-    written in one job with dynamic partition overwrite, so each batch
-    folder appears all at once when the job commits and a retried batch
-    replaces, never duplicates, what an interrupted attempt left; only then
-    are the batch ids added to the log.  Rows are grouped by batch before
-    writing, so each batch is stored as ``files_per_batch`` files however
-    many tasks produced it.  Returns the batch ids written.
+    column.  The write job renames each finished batch folder into place, so a
+    folder that exists is complete: its batch is skipped, also after a run that
+    stopped half way, and a stream never meets a batch twice.  Needs a store
+    with atomic renames.  Rows are grouped by batch; small batches become one
+    file each and large ones are split over several tasks.  Returns the batch
+    ids written.
     """
     spark = df.sparkSession
     present = set(df.columns)
@@ -129,24 +110,19 @@ def append_by_name(
         *[F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c) for c in columns],
         (F.lit(batch_id) if batch_id is not None else F.col(BATCH_COLUMN)).cast("long").alias(BATCH_COLUMN),
     )
-    # The commit log has one row per load run: a bounded broadcast.
-    done = completed_batches(spark, target)
+    # One id per load run: bounded, here and below.
+    done = spark.createDataFrame([(i,) for i in completed_batch_ids(spark, target)], f"{BATCH_COLUMN} long")
     new = projected.join(F.broadcast(done), BATCH_COLUMN, "left_anti")
-    # One id per batch in this input: bounded by the number of load runs.
     ids = [r[0] for r in new.select(BATCH_COLUMN).distinct().collect()]
     if not ids:
         return []
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in columns]), F.lit(files_per_batch))
     (
-        new.repartition(F.col(BATCH_COLUMN), spread)
+        new.hint("rebalance", BATCH_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
         .parquet(target)
     )
-    spark.createDataFrame([(i,) for i in ids], f"{BATCH_COLUMN} long").withColumn(
-        "committed_at", F.current_timestamp()
-    ).coalesce(1).write.mode("append").parquet(batch_log(target))
     return sorted(ids)
 
 

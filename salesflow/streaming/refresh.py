@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.operators.quality import Rule, expect_or_drop, observe_rules
+from salesflow.operators.quality import Rule, expect_or_drop, expectation_counts
 from salesflow.plans import cleaning, facts
 from salesflow.sources.schemas import BATCH_COLUMN, RAW_COLUMNS, string_schema
 from salesflow.sources.tables import publish, table_exists, table_path
@@ -35,6 +35,7 @@ from salesflow.sources.tables import publish, table_exists, table_path
 EPOCH_COLUMN = "_epoch"
 
 CLEAN_TABLES = ["customers_silver", "products_silver", "products_quarantine", "orders_silver"]
+RULED_TABLES = ["customers_silver", "products_silver", "orders_silver"]
 DERIVED_TABLES = CLEAN_TABLES + ["fact_orders", "predicciones_devolucion"]
 
 
@@ -114,16 +115,16 @@ def refresh_table(
     return _trigger(writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}").outputMode("append"), continuous, interval).start()
 
 
-def _stream_clean(spark: SparkSession, layout: Layout, name: str) -> tuple[DataFrame, str, list[Rule]]:
+def _stream_clean(spark: SparkSession, layout: Layout, name: str) -> tuple[DataFrame, list[Rule]]:
     if name == "customers_silver":
         raw = stream_table(spark, layout.raw_table("customers"), raw_schema(spark, layout.raw_table("customers"), RAW_COLUMNS["customers"]))
-        return cleaning.project_customers(raw), name, cleaning.CUSTOMER_RULES
+        return cleaning.project_customers(raw), cleaning.CUSTOMER_RULES
     if name == "products_silver":
         raw = stream_table(spark, layout.raw_table("products"), raw_schema(spark, layout.raw_table("products"), RAW_COLUMNS["products"]))
-        return cleaning.valid_products(raw), name, cleaning.PRODUCT_RULES
+        return cleaning.valid_products(raw), cleaning.PRODUCT_RULES
     if name == "orders_silver":
         raw = stream_table(spark, layout.raw_table("orders"), raw_schema(spark, layout.raw_table("orders"), RAW_COLUMNS["orders"]))
-        return cleaning.project_orders(raw), name, cleaning.ORDER_RULES
+        return cleaning.project_orders(raw), cleaning.ORDER_RULES
     raise ValueError(name)
 
 
@@ -132,11 +133,10 @@ def start_clean_table(spark: SparkSession, layout: Layout, name: str, continuous
     if name == "products_quarantine":
         raw = stream_table(spark, layout.raw_table("products"), raw_schema(spark, layout.raw_table("products"), RAW_COLUMNS["products"]))
         out = cleaning.products_quarantine(raw)
-        return refresh_table(out, layout.table(name), layout.checkpoint(name), name, continuous, interval), name, []
-    projected, name, rules = _stream_clean(spark, layout, name)
-    observed = observe_rules(projected, name, rules)
-    out = expect_or_drop(observed, rules)
-    return refresh_table(out, layout.table(name), layout.checkpoint(name), name, continuous, interval), name, rules
+        return refresh_table(out, layout.table(name), layout.checkpoint(name), name, continuous, interval)
+    projected, rules = _stream_clean(spark, layout, name)
+    out = expect_or_drop(projected, rules)
+    return refresh_table(out, layout.table(name), layout.checkpoint(name), name, continuous, interval)
 
 
 def clean_schema(spark: SparkSession, layout: Layout, name: str = "orders_silver") -> T.StructType:
@@ -181,32 +181,22 @@ def start_predictions_table(spark: SparkSession, layout: Layout, continuous: boo
     return refresh_table(facts.return_predictions(orders), layout.table(name), layout.checkpoint(name), name, continuous, interval)
 
 
-def _observed(query) -> list[tuple[int, dict]]:
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.get("observedMetrics") if isinstance(progress, dict) else getattr(progress, "observedMetrics", None)
-        batch = progress.get("batchId") if isinstance(progress, dict) else getattr(progress, "batchId", None)
-        if metrics:
-            out.append((batch, metrics))
-    return out
+def start_rule_log(
+    spark: SparkSession, layout: Layout, name: str, run_id: str, continuous: bool = False, interval: str = "5 seconds"
+):
+    """Start the stream that counts passes and failures of a clean table's rules.
 
+    It has its own progress and stores the counts of a micro-batch once,
+    whatever the number of micro-batches and restarts.
+    """
+    projected, rules = _stream_clean(spark, layout, name)
 
-def record_expectations(spark: SparkSession, layout: Layout, run_id: str, name: str, rules: list[Rule], query) -> None:
-    """Append per-rule pass and fail counts of each micro-batch of a refresh."""
-    rows = []
-    for batch, metrics in _observed(query):
-        m = metrics.get(name)
-        if m is None:
-            continue
-        m = m.asDict() if hasattr(m, "asDict") else dict(m)
-        total = int(m.get("rows__", 0))
-        for rule in rules:
-            passed = int(m.get(f"passed__{rule.name}", 0))
-            rows.append((run_id, name, int(batch), rule.name, rule.action, passed, total - passed))
-    if rows:
-        spark.createDataFrame(
-            rows, "run_id string, table_name string, batch long, rule_name string, action string, passed long, failed long"
-        ).write.mode("append").parquet(f"{layout.base}/_expectations")
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        counts = expectation_counts(batch, name, rules).drop("table_name").withColumn("run_id", F.lit(run_id))
+        publish(counts, f"{layout.base}/_expectations/table_name={name}/batch={epoch}")
+
+    writer = projected.writeStream.foreachBatch(write_batch).option("checkpointLocation", layout.checkpoint(f"{name}_rules"))
+    return _trigger(writer.queryName(f"{name}_rules_{uuid.uuid4().hex[:8]}"), continuous, interval).start()
 
 
 def refresh_pipeline(
@@ -224,9 +214,9 @@ def refresh_pipeline(
     layout = layout_for(spark, raw_root, out_root, full_refresh)
     run_id = uuid.uuid4().hex
     started = [start_clean_table(spark, layout, name) for name in CLEAN_TABLES]
-    for query, name, rules in started:
+    started += [start_rule_log(spark, layout, name, run_id) for name in RULED_TABLES]
+    for query in started:
         query.awaitTermination()
-        record_expectations(spark, layout, run_id, name, rules, query)
     downstream = [start_fact_table(spark, layout), start_predictions_table(spark, layout)]
     for query in downstream:
         query.awaitTermination()
@@ -250,19 +240,17 @@ def continuous_refresh(
     layout = layout_for(spark, raw_root, out_root)
     run_id = uuid.uuid4().hex
     clean = [start_clean_table(spark, layout, name, True, interval) for name in CLEAN_TABLES]
-    for query, _, _ in clean:
+    clean += [start_rule_log(spark, layout, name, run_id, True, interval) for name in RULED_TABLES]
+    for query in clean:
         query.processAllAvailable()
     downstream = [start_fact_table(spark, layout, True, interval), start_predictions_table(spark, layout, True, interval)]
     if not until_drained:
         return table_counts(spark, layout)
-    for query, _, _ in clean:
+    for query in clean:
         query.processAllAvailable()
     for query in downstream:
         query.processAllAvailable()
-    for query, name, rules in clean:
-        query.stop()
-        record_expectations(spark, layout, run_id, name, rules, query)
-    for query in downstream:
+    for query in clean + downstream:
         query.stop()
     return table_counts(spark, layout)
 

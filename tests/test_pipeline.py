@@ -36,7 +36,7 @@ def test_fact_equals_plain_left_joins(spark, raw_dir):
     o = common.orders_silver(spark, raw_dir)
     c = common.customers_silver(spark, raw_dir)
     p = common.products_silver(spark, raw_dir)
-    got = facts.fact_orders(o, c, p, broadcast_rows=0)
+    got = facts.fact_orders(o, c, p)
     plain = o.join(c.select("email", "customer_id"), "email", "left").join(p.select("item", F.col("title").alias("product_title")), "item", "left")
     assert got.count() == plain.count()
     key = ["order_id", "customer_id", "product_title"]
