@@ -87,7 +87,7 @@ def _pairs(found: DataFrame, similarity: float) -> DataFrame:
 def _between_classes(members: DataFrame, finer: bool) -> DataFrame:
     """Pairs of one bucket that are in different classes; large buckets are cut finer once."""
     spread = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
-    open_ = members.join(spread.filter("low <> high").select("bucket", "size"), "bucket")
+    open_ = stored(members.join(spread.filter("low <> high").select("bucket", "size"), "bucket"), "near-open")
     small = open_.filter(F.col("size") <= SMALL)
     other = small.select("bucket", *[F.col(c).alias(f"other{s}") for c, s in (("id", ""), ("n", "_n"), ("class", "_class"))])
     pairs = small.join(other, "bucket").filter("class < other_class").select("id", "n", "other", "other_n")
@@ -95,7 +95,7 @@ def _between_classes(members: DataFrame, finer: bool) -> DataFrame:
     if not finer:
         return pairs.unionByName(_to_pivots(large))
     cut = large.select("id", "n", "class", "finer", "bucket", F.explode("finer").alias("key")).withColumn("bucket", F.xxhash64("bucket", "key"))
-    return pairs.unionByName(_between_classes(cut.drop("key"), False))
+    return pairs.unionByName(_between_classes(stored(cut.drop("key", "finer"), "near-finer"), False))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
