@@ -44,6 +44,43 @@ def profile_long(long: DataFrame, keys: list[str], exact_distinct: bool = True,
     )
 
 
+def profile_counts(counts: DataFrame, keys: list[str], exact_distinct: bool = True, rsd: float = 0.01) -> DataFrame:
+    """The same profile from counted values: ``profile_long``'s columns with ``n`` rows behind each row.
+
+    The variance comes from exact decimal sums (values are rounded to four
+    places), so equal values have a deviation of exactly 0.  Sums beyond 38
+    digits fall back to floating point.
+    """
+    n, value = F.col("n").cast("decimal(20,0)"), F.col("dval").cast("decimal(18,4)")
+    distinct = F.count_distinct("sval") if exact_distinct else F.approx_count_distinct("sval", rsd)
+    sums = counts.groupBy(*keys, "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("sval").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        distinct.cast("long").alias("distinct_count"),
+        F.min("dval").alias("min"),
+        F.max("dval").alias("max"),
+        F.sum(F.when(F.col("dval").isNotNull(), F.col("n"))).alias("__n"),
+        F.sum(F.col("dval") * F.col("n")).alias("__float_sum"),
+        F.sum(F.col("dval") * F.col("dval") * F.col("n")).alias("__float_squares"),
+        F.try_sum(F.try_multiply(value, n)).alias("__sum"),
+        F.try_sum(F.try_multiply(F.try_multiply(value, value), n)).alias("__squares"),
+    )
+    size = F.col("__n").cast("decimal(20,0)")
+    exact = F.try_subtract(F.try_multiply(F.col("__squares"), size), F.try_multiply(F.col("__sum"), F.col("__sum"))).cast("double")
+    rough = F.greatest(F.lit(0.0), F.col("__float_squares") * F.col("__n") - F.col("__float_sum") * F.col("__float_sum"))
+    pairs = F.col("__n").cast("double") * (F.col("__n") - 1)
+    return sums.select(
+        *keys, "column_name", "row_count", "null_count", "distinct_count", "min", "max",
+        (F.coalesce(F.col("__sum").cast("double"), F.col("__float_sum")) / F.col("__n")).alias("mean"),
+        F.when(F.col("__n") > 1, F.sqrt(F.coalesce(exact, rough) / pairs)).alias("stddev"),
+    )
+
+
+def _rows_behind(values: DataFrame) -> Column:
+    """How many rows a value stands for: its ``n``, or 1 where values are not counted."""
+    return F.col("n") if "n" in values.columns else F.lit(1).cast("long")
+
+
 def _eq(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     cond = None
     for k in keys:
@@ -102,13 +139,15 @@ def numeric_drift(
 ) -> DataFrame:
     """Kolmogorov-Smirnov, Wasserstein-1 and PSI between each window and the previous one.
 
-    ``values`` has ``keys``, ``window`` and a non-NULL double ``v``.  Both
+    ``values`` has ``keys``, ``window``, a non-NULL double ``v`` and, if
+    values are already counted, their number of rows ``n``.  Both
     windows are binned into 10 equal bins over their joint range; each value
     is binned twice (as the current window of one pair and the previous
     window of the next), counted per bin, and only the small histograms are
     compared.
     """
-    stats = values.groupBy(*keys, window).agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
+    values = values.select(*keys, window, "v", _rows_behind(values).alias("__rows"))
+    stats = values.groupBy(*keys, window).agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("__rows").alias("n"))
     pairs = _pairs(stats, keys, window, previous).select(
         *[F.col(f"c.{k}").alias(k) for k in keys],
         F.col(f"c.{window}").alias("__pair"),
@@ -119,7 +158,7 @@ def numeric_drift(
     ).withColumn("__step", (F.col("__hi") - F.col("__lo")) / F.lit(BINS))
     # Each value belongs to two pairs: as current of its own window, as previous of the next.
     roles = values.select(
-        *keys, "v",
+        *keys, "v", "__rows",
         F.inline(F.array(
             F.struct(F.col(window).alias("__pair"), F.lit(0).alias("__role")),
             F.struct(following(F.col(window)).alias("__pair"), F.lit(1).alias("__role")),
@@ -131,7 +170,7 @@ def numeric_drift(
         F.least(F.lit(BINS - 1), F.floor((F.col("v") - F.col("__lo")) / F.col("__step")).cast("int"))
     )
     hist = placed.groupBy(*keys, "__pair", bin_col.alias("__bin")).agg(
-        F.count_if(F.col("__role") == 0).alias("__c"), F.count_if(F.col("__role") == 1).alias("__d")
+        *[F.sum(F.when(F.col("__role") == r, F.col("__rows")).otherwise(0)).alias(name) for r, name in ((0, "__c"), (1, "__d"))]
     )
     grid = pairs.withColumn("__bin", F.explode(F.sequence(F.lit(0), F.lit(BINS - 1))))
     full = join_null_safe(grid, hist, keys + ["__pair", "__bin"], "left").fillna(0, ["__c", "__d"])
@@ -161,10 +200,11 @@ def categorical_drift(
 ) -> DataFrame:
     """Pearson chi-square, total variation and Jensen-Shannon distance between consecutive windows.
 
-    ``values`` has ``keys``, ``window`` and a non-NULL text ``v``.  Only
+    ``values`` has ``keys``, ``window``, a non-NULL text ``v`` and, if values
+    are already counted, their number of rows ``n``.  Only
     frequency tables are joined, never the rows themselves.
     """
-    counts = values.groupBy(*keys, window, "v").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy(*keys, window, "v").agg(F.sum(_rows_behind(values)).alias("n"))
     totals = counts.groupBy(*keys, window).agg(F.sum("n").alias("total"))
     pairs = _pairs(totals, keys, window, previous).select(
         *[F.col(f"c.{k}").alias(k) for k in keys],

@@ -23,6 +23,9 @@ FACT_FREQUENT_COLUMNS = [
 ]
 QUANTILE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 SLICE_COLUMNS = ["sales_channel", "payment_method"]
+SLICE_EXPRESSIONS = [
+    "order_amount - order_discount >= 500", "sales_channel = 'online' AND quantity > 1", "customer_id IS NULL", "member_type",
+]
 GRANULARITIES = ["1 hour", "1 day"]
 DRIFT_NUMERIC = ["order_amount", "quantity"]
 DRIFT_CATEGORICAL = ["sales_channel", "payment_method", "order_status", "store_name"]
@@ -62,30 +65,49 @@ def windowed(df: DataFrame, ts: str, granularities: list[str] = GRANULARITIES) -
     )
 
 
-def sliced(df: DataFrame, slices: list[str]) -> DataFrame:
-    """Each row once overall (slice NULL) and once per slicing column with its value."""
-    entries = [F.struct(F.lit(None).cast("string").alias("slice_key"), F.lit(None).cast("string").alias("slice_value"))]
-    entries += [F.struct(F.lit(s).alias("slice_key"), F.col(s).cast("string").alias("slice_value")) for s in slices]
-    return df.select("*", F.inline(F.array(*entries)))
+def value_counts(
+    df: DataFrame, ts: str, numeric: list[str], categorical: list[str], slices: list[str], granularities: list[str] = GRANULARITIES
+) -> DataFrame:
+    """Rows per column value, slice results and window of the finest granularity.
+
+    Every fact row is counted here once per column; windows and slices are
+    expanded from these counts afterwards, so their number does not multiply
+    the rows that are shuffled.  Slices are SQL expressions over the columns
+    of ``df``; the result of the i-th is ``slice_i`` as text.
+    """
+    finest = min(granularities, key=GRANULARITY_SECONDS.get)
+    results = [F.expr(text).cast("string").alias(f"slice_{i}") for i, text in enumerate(slices)]
+    rows = df.filter(F.col(ts).isNotNull()).select(
+        window_start(ts, finest).alias("__time"), *results, *[c for c in dict.fromkeys([*numeric, *categorical])])
+    keys = ["__time", *[f"slice_{i}" for i in range(len(slices))]]
+    long = profiling.unpivot_values(rows, numeric, categorical, keys)
+    return long.groupBy(*keys, "column_name", "sval", "dval").agg(F.count(F.lit(1)).alias("n"))
+
+
+def sliced(counts: DataFrame, slices: list[str], overall: bool = True) -> DataFrame:
+    """Each count once overall (slice NULL) and once per slicing expression with its result."""
+    none = F.lit(None).cast("string")
+    entries = [F.struct(none.alias("slice_key"), none.alias("slice_value"))] if overall else []
+    entries += [F.struct(F.lit(s).alias("slice_key"), F.col(f"slice_{i}").alias("slice_value")) for i, s in enumerate(slices)]
+    return counts.select("*", F.inline(F.array(*entries)))
+
+
+PROFILE_MEASURES = ["row_count", "null_count", "distinct_count", "min", "max", "mean", "stddev"]
 
 
 def profile_time_series(fact: DataFrame, exact_distinct: bool = True, ts: str = "order_timestamp") -> DataFrame:
-    w = windowed(fact.select(ts, *FACT_NUMERIC, *FACT_CATEGORICAL), ts)
-    long = profiling.unpivot_values(w, FACT_NUMERIC, FACT_CATEGORICAL, ["granularity", "window_start"])
-    return profiling.profile_long(long, ["granularity", "window_start"], exact_distinct).select(
-        "granularity", "window_start", "column_name", "row_count", "null_count", "distinct_count",
-        "min", "max", "mean", "stddev",
-    )
+    counts = windowed(value_counts(fact, ts, FACT_NUMERIC, FACT_CATEGORICAL, []), "__time")
+    keys = ["granularity", "window_start"]
+    return profiling.profile_counts(counts, keys, exact_distinct).select(*keys, "column_name", *PROFILE_MEASURES)
 
 
-def profile_slices(fact: DataFrame, ts: str = "order_timestamp", slices: list[str] = SLICE_COLUMNS) -> DataFrame:
-    cols = list(dict.fromkeys([ts, *FACT_NUMERIC, *FACT_CATEGORICAL, *slices]))
-    w = sliced(windowed(fact.select(*cols), ts), slices)
-    long = profiling.unpivot_values(w, FACT_NUMERIC, FACT_CATEGORICAL, ["granularity", "window_start", "slice_key", "slice_value"])
-    return profiling.profile_long(long, ["granularity", "window_start", "slice_key", "slice_value"]).select(
-        "granularity", "window_start", "slice_key", "slice_value", "column_name",
-        "row_count", "null_count", "distinct_count", "min", "max", "mean", "stddev",
-    )
+def profile_slices(
+    fact: DataFrame, ts: str = "order_timestamp", slices: list[str] = SLICE_COLUMNS, overall: bool = True
+) -> DataFrame:
+    """Profile per window and slice; ``slices`` are column names or other SQL expressions."""
+    counts = sliced(windowed(value_counts(fact, ts, FACT_NUMERIC, FACT_CATEGORICAL, slices), "__time"), slices, overall)
+    keys = ["granularity", "window_start", "slice_key", "slice_value"]
+    return profiling.profile_counts(counts, keys).select(*keys, "column_name", *PROFILE_MEASURES)
 
 
 def drift_summary(profile: DataFrame) -> DataFrame:
@@ -96,14 +118,9 @@ def drift_summary(profile: DataFrame) -> DataFrame:
 
 
 def _slice_values(fact: DataFrame, ts: str, columns: list[str], slices: list[str], as_text: bool) -> DataFrame:
-    cols = list(dict.fromkeys([ts, *columns, *slices]))
-    w = sliced(windowed(fact.select(*cols), ts), slices)
-    cast = "string" if as_text else "double"
-    long = w.select(
-        *SLICE_KEYS, "window_start",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast(cast).alias("v")) for c in columns])),
-    )
-    return long.filter(F.col("v").isNotNull())
+    counts = value_counts(fact, ts, *(([], columns) if as_text else (columns, [])), slices)
+    value = F.col("sval" if as_text else "dval").alias("v")
+    return sliced(windowed(counts, "__time"), slices).select(*SLICE_KEYS, "window_start", "column_name", value, "n").filter("v IS NOT NULL")
 
 
 def drift_numeric(fact: DataFrame, ts: str = "order_timestamp", columns=DRIFT_NUMERIC, slices=SLICE_COLUMNS) -> DataFrame:
