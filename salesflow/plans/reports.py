@@ -199,11 +199,13 @@ def late_order_lines(raw_orders: DataFrame, late_minutes: int = 60) -> DataFrame
 def repeated_raw_lines(raw_orders: DataFrame) -> DataFrame:
     """Order ids on more than one raw row: exact re-deliveries versus corrected re-sends.
 
-    Identical rows are first collapsed with a count (NULLs compare equal in
-    grouping), then each order id is summarized from its distinct versions.
+    Repeated ids are found from the id column alone, and only their rows are
+    read whole.  Identical rows are collapsed with a count (NULLs compare equal
+    in grouping), then each order id is summarized from its distinct versions.
     """
     cols = [F.col(f"`{c}`") for c in RAW_ORDER_COLUMNS]
-    versions = raw_orders.filter(F.col("order").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = raw_orders.groupBy("order").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("order")
+    versions = raw_orders.join(repeated, "order", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     return (
         versions.groupBy("order")
         .agg(
@@ -213,7 +215,6 @@ def repeated_raw_lines(raw_orders: DataFrame) -> DataFrame:
             F.min("RegisterDate").alias("first_register"),
             F.max("RegisterDate").alias("last_register"),
         )
-        .filter(F.col("rows") > 1)
         .select(
             "order", F.col("rows").cast("long"), F.col("versions").cast("long"),
             F.col("updates").cast("long"), "first_register", "last_register",
