@@ -60,10 +60,31 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -
     ])
 
 
+def without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` segments carried out."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    above = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+    walked = F.aggregate(parts, F.array().cast("array<string>"), lambda kept, part: F.when(part == "..", above(kept)).when(part == ".", kept).otherwise(F.array_append(kept, part)))
+    return F.when(path.contains("/."), F.array_join(walked, "/")).otherwise(path)
+
+
+def resolved(target: Column, page: Column) -> Column:
+    """The full url that ``target`` stands for on the page of the url ``page``."""
+    site = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_replace(path_of(page), r"[^/]*$", "")
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.rlike(r"^([?#]|$)"), F.concat(site, path_of(page), target))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
+
+
 def plain_address(url: Column) -> Column:
-    """The address without scheme, ``www.`` or ``m.``, query, fragment, ``.html`` and last slash; null without a host."""
+    """The address without scheme, ``www.`` or ``m.``, dot segments, query, fragment, ``.html`` and last slash; null without a host."""
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    path = F.regexp_replace(path_of(url), r"(\.html?|/)$", "")
+    path = F.regexp_replace(without_dots(path_of(url)), r"(\.html?|/)$", "")
     return F.when(host != "", F.concat(F.lit("//"), host, path))
 
 
@@ -82,19 +103,19 @@ def named_targets(html: Column) -> Column:
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between urls and the plain addresses they stand for or name."""
     targets = F.coalesce(named_targets(F.col("html")), F.array().cast("array<string>"))
-    absolute = F.transform(targets, lambda t: F.when(t.startswith("/") & ~t.startswith("//"), F.concat(F.lit("http://"), host_of(F.col("url")), t)).otherwise(t))
-    addresses = F.array_append(F.transform(absolute, plain_address), plain_address(F.col("url")))
+    named = F.transform(targets, lambda t: plain_address(resolved(t, F.col("url"))))
+    addresses = F.array_append(named, plain_address(F.col("url")))
     return pages.select(F.col("url").alias("a"), F.explode(addresses).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
 
 
 def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, redirects: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
-    ``redirects`` may add observed redirects as rows of urls ``a``, ``b``.
+    ``redirects`` may add observed redirects as rows of urls ``a``, ``b``; ``b`` may be relative to ``a``.
     """
     links = alias_links(pages)
     if redirects is not None:
-        links = links.unionByName(redirects.select("a", plain_address(F.col("b")).alias("b")))
+        links = links.unionByName(redirects.select("a", plain_address(resolved(F.col("b"), F.col("a"))).alias("b")))
     judged = stored(
         pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
         .withColumn("own", matching_rule(F.col("host"), F.col("path"), rules)),

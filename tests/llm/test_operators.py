@@ -113,6 +113,22 @@ def test_url_decisions_reach_aliases(spark):
     assert found[4] == ("", None, "allow") and found[5] == ("shop.example.com", "example.com/de/", "block")
 
 
+def test_relative_targets_reach_the_page_they_name(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
+    here = "https://a.example.com/x/y/page?q=1"
+    targets = {
+        "//other.org/fr/1": "//other.org/fr/1", "next.html?u=http://b.org/": "//a.example.com/x/y/next", "../up": "//a.example.com/x/up",
+        "../../../top/./z/..": "//a.example.com/top", "?id=1": "//a.example.com/x/y/page", "/root": "//a.example.com/root", "http://c.org/d/../e": "//c.org/e",
+    }
+    pages = spark.createDataFrame([(here, form(t), t) for t in targets for form in (link, refresh)], "url string, html string, target string")
+    for row in pages.select("target", urls.plain_address(urls.resolved(urls.named_targets(F.col("html"))[0], F.col("url"))).alias("found")).collect():
+        assert row["found"] == targets[row["target"]]
+    rows = [(1, "https://free.info/a/b", link("../c")), (2, "https://free.info/d", link("//bad.net/x")), (3, "https://free.info/c", link("//bad.net/x")), (4, "https://bad.net/x", ""), (5, "http://free.info", link("e"))]
+    judged = urls.judge(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+
+
 def test_archive_round_trip(spark):
     page = "é" * 700
     rows = [(1, "http://a.org/x", page), (2, "http://b.org/?y", page), (3, None, None), (4, "http://a.org/x", "short"), (5, "http://c.org", "short")]
