@@ -22,9 +22,17 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document, the one with the least id, of every class of near duplicates."""
-    first = near_duplicates.near_duplicates(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps one row, the one with the least id, of every class of near duplicates.
+
+    Ids may be null or repeated, so rows get keys of their own, stored first.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    classes = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    ids = keyed.select("row_key", "doc_id")
+    placed = classes.select(F.col("doc_id").alias("row_key"), "class_id").join(ids, "row_key")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    first = placed.groupBy("class_id").agg(least["row_key"].alias("row_key")).select("row_key")
+    return keyed.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or drops documents so that every source has its share."""
-    copies = mixing.mix(docs).select("doc_id", "copies").filter("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
+    return mixing.repeated(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ without words has target and rate 0; so has every source of an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.common import stored, words
@@ -50,31 +50,49 @@ def draw(seed, doc_id: str = "doc_id"):
     return F.pmod(F.xxhash64(F.lit("mix"), seed, F.col(f"`{doc_id}`")), F.lit(1 << 40)) / float(1 << 40)
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MAX_REPEATS) -> DataFrame:
-    """``doc_id`` and ``source`` with ``size``, ``source_size``, ``target``, and ``copies`` to take.
+def _sized(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
+
+
+def _of_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows`` with what ``sources`` says of their source."""
+    sources = F.broadcast(sources.withColumnRenamed("source", "its_source"))
+    return rows.join(sources, F.col("source").eqNullSafe(F.col("its_source"))).drop("its_source")
+
+
+def _copies(seed: Column) -> Column:
+    """How often a document is taken at its source's ``rate``."""
+    whole = F.floor("rate")
+    return (whole + F.when(draw(seed) < F.col("rate") - whole, 1).otherwise(0)).cast("long")
+
+
+def plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MAX_REPEATS) -> DataFrame:
+    """``source_size``, ``target``, ``rate`` and ``seed`` of every source.
 
     The table of sources is small (one row per source) and passes through the
     driver; documents are only read, twice over their sizes.
     """
-    sized = stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "mix-sizes")
-    spark = docs.sparkSession
     rows = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     rows = sorted(rows, key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = {r["source"]: r["size"] for r in rows}
     goal = targets(sizes, weights, share, most)
-    plan = [(s, n, goal[s], goal[s] / n if n else 0.0) for s, n in sizes.items()]
-    schema = "source string, source_size long, target double, rate double"
-    sources = F.broadcast(spark.createDataFrame(plan, schema))
-
-    drawn = sized.join(sources.withColumnRenamed("source", "its_source"), F.col("source").eqNullSafe(F.col("its_source"))).drop("its_source")
-    whole, part = F.floor("rate"), F.col("rate") - F.floor("rate")
-    extra = drawn.groupBy("source").agg(
-        F.first("target").alias("target"),
-        F.sum(F.col("size") * whole).alias("sure"),
-        F.array(*[F.sum(F.when(draw(F.lit(s)) < part, F.col("size")).otherwise(0)) for s in range(SEEDS)]).alias("extra"),
-    )
-    misses = F.transform("extra", lambda x, i: F.struct(F.abs(F.col("sure") + x - F.col("target")).alias("miss"), i.alias("seed")))
-    seeds = extra.select(F.col("source").alias("its_source"), F.array_min(misses)["seed"].alias("seed"))
-    seeded = drawn.join(F.broadcast(seeds), F.col("source").eqNullSafe(F.col("its_source"))).drop("its_source")
-    copies = whole + F.when(draw(F.col("seed")) < part, 1).otherwise(0)
-    return seeded.select("doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"))
+    rates = [(s, n, goal[s], goal[s] / n if n else 0.0) for s, n in sizes.items()]
+    sources = sized.sparkSession.createDataFrame(rates, "source string, source_size long, target double, rate double")
+    taken = _of_source(sized, sources).groupBy("source", "source_size", "target", "rate").agg(
+        F.array(*[F.sum(F.col("size") * _copies(F.lit(s))) for s in range(SEEDS)]).alias("taken"))
+    misses = F.transform("taken", lambda x, i: F.struct(F.abs(x - F.col("target")).alias("miss"), i.alias("seed")))
+    return taken.select("source", "source_size", "target", "rate", F.array_min(misses)["seed"].alias("seed"))
+
+
+def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MAX_REPEATS) -> DataFrame:
+    """``doc_id`` and ``source`` with ``size``, ``source_size``, ``target``, and ``copies`` to take."""
+    sized = stored(_sized(docs), "mix-sizes")
+    seeded = _of_source(sized, plan(sized, weights, share, most))
+    return seeded.select("doc_id", "source", "size", "source_size", "target", _copies(F.col("seed")).alias("copies"))
+
+
+def repeated(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MAX_REPEATS) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it."""
+    seeded = _of_source(docs, plan(stored(_sized(docs), "mix-sizes"), weights, share, most))
+    taken = seeded.withColumn("copies", _copies(F.col("seed"))).filter("copies > 0")
+    return taken.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
