@@ -7,8 +7,9 @@ connect.
 Exact copies are joined first, by digest.  The others meet in buckets: groups of
 texts that agree in all registers of one band.  Every text is compared with one
 member of each of its buckets; only between texts that this leaves in different
-classes are further pairs of a bucket compared.  Buckets of many texts are cut
-finer by other registers first.  No bucket is gathered into one task.
+classes are further pairs compared: all of a small bucket, and for texts of
+large buckets those that share one of their rarest runs, as similar texts must.
+No bucket is gathered into one task.
 
 A text without words, null included, is a class of its own.  Repeated rows are
 exact copies.  Other columns are ignored.
@@ -28,7 +29,7 @@ from salesflow.llm.common import stored
 from salesflow.llm.components import components
 
 SIMILARITY = 0.8
-BAND, FINER = 5, 3
+BAND = 5
 #: Texts of a bucket up to which all pairs of different classes are compared.
 SMALL = 32
 
@@ -41,7 +42,7 @@ def _fold(registers: np.ndarray) -> np.ndarray:
 
 
 def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Bands of every text that has words, and the finer keys of each band."""
+    """Bands of every text that has words."""
     for batch in batches:
         for start in range(0, len(batch), 256):
             part = batch.iloc[start:start + 256]
@@ -52,7 +53,7 @@ def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 registers = signatures(bags).reshape(len(bags), SIZE // BAND, BAND)
                 yield pd.DataFrame({
                     "id": part["id"].to_numpy()[full], "n": [len(bag) for bag in bags],
-                    "bands": list(_fold(registers)), "finer": list(_fold(registers[..., :FINER])),
+                    "bands": list(_fold(registers)),
                 })
 
 
@@ -84,18 +85,45 @@ def _pairs(found: DataFrame, similarity: float) -> DataFrame:
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _between_classes(members: DataFrame, finer: bool) -> DataFrame:
-    """Pairs of one bucket that are in different classes; large buckets are cut finer once."""
-    spread = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
-    open_ = stored(members.join(spread.filter("low <> high").select("bucket", "size"), "bucket"), "near-open")
-    small = open_.filter(F.col("size") <= SMALL)
-    other = small.select("bucket", *[F.col(c).alias(f"other{s}") for c, s in (("id", ""), ("n", "_n"), ("class", "_class"))])
-    pairs = small.join(other, "bucket").filter("class < other_class").select("id", "n", "other", "other_n")
-    large = open_.filter(F.col("size") > SMALL).drop("size")
-    if not finer:
-        return pairs.unionByName(_to_pivots(large))
-    cut = large.select("id", "n", "class", "finer", "bucket", F.explode("finer").alias("key")).withColumn("bucket", F.xxhash64("bucket", "key"))
-    return pairs.unionByName(_between_classes(stored(cut.drop("key", "finer"), "near-finer"), False))
+def _rare_items(texts: DataFrame, similarity: float) -> DataFrame:
+    """``id``, ``n``, ``item`` and ``place`` of the items among which similar texts share one.
+
+    All texts rank their items alike, rarest first.  A text of ``n`` items has
+    ``similarity * n`` of them at least in common with a similar one, so the
+    first item in common comes early.  ``texts`` has ``id``, ``n`` and ``bag``.
+    """
+    items = texts.select("id", F.explode("bag").alias("item"))
+    several = items.groupBy("item").agg(F.count("*").alias("texts")).filter("texts > 1")
+    ranked = items.join(several, "item").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "item"))).alias("common"))
+    # Items that no other text has come first, and need no row.
+    alone = F.col("n") - F.size("common")
+    early = F.slice("common", 1, F.greatest(F.floor((1 - similarity) * F.col("n") + 1e-6).cast("int") + 1 - alone, F.lit(0)))
+    placed = texts.drop("bag").join(ranked, "id").select("id", "n", alone.alias("alone"), F.posexplode(early).alias("at", "one"))
+    return placed.select("id", "n", "one.item", (F.col("alone") + F.col("at")).alias("place"))
+
+
+def _to_rare_pivots(rare: DataFrame) -> DataFrame:
+    """Each text with two that hashes pick among those that share a rare item, if their classes differ."""
+    pick = F.struct(F.xxhash64("item", "id").alias("h"), F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("class").alias("other_class"))
+    pivots = rare.groupBy("item").agg(F.array(F.min(pick), F.max(pick)).alias("pivots"))
+    return rare.join(pivots, "item").select("id", "n", "class", F.inline("pivots")).filter("class <> other_class").select("id", "n", "other", "other_n")
+
+
+def _sharing_rare_items(rare: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes that share a rare item and have enough items after it to be similar."""
+    share = similarity / (1 + similarity)
+    # With a text that is no smaller, the first item in common comes earlier still.
+    smaller = rare.filter(F.col("place") <= (1 - 2 * share) * F.col("n") + 1e-6).select(
+        F.col("item").alias("same"), *[F.col(c).alias(f"other{s}") for c, s in (("id", ""), ("n", "_n"), ("class", "_class"), ("place", "_place"))])
+    left = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    fits = (F.col("other_n") <= F.col("n")) & (left + 1e-6 >= share * (F.col("n") + F.col("other_n")))
+    return rare.join(smaller, (F.col("item") == F.col("same")) & (F.col("class") != F.col("other_class")) & fits).select("id", "n", "other", "other_n")
+
+
+def _placed(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """``texts`` with the ``class`` that the links so far put them in."""
+    classes = components(links).select(F.col("node").alias("id"), F.col("component").alias("class"))
+    return texts.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -106,23 +134,29 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     rows = stored(rows.join(least, "digest", "left").select("doc_id", F.coalesce("text_id", "doc_id").alias("text_id")), "near-texts")
     texts = docs.select(F.col("doc_id").alias("id"), text.cast("binary").alias("raw"))
 
-    signed = texts.mapInPandas(sign, "id long, n int, bands array<long>, finer array<long>")
+    signed = texts.mapInPandas(sign, "id long, n int, bands array<long>")
     firsts = rows.filter("doc_id = text_id").select(F.col("doc_id").alias("id")).distinct()
     signed = stored(signed.join(firsts, "id", "left_semi").dropDuplicates(["id"]), "near-signatures")
-    steps = range(1, 4)
-    members = signed.select("id", "n", "finer", F.posexplode("bands").alias("band", "key")).select(
-        "id", "n", F.xxhash64("band", "key").alias("bucket"), "band", "finer")
+    members = signed.select("id", "n", F.posexplode("bands").alias("band", "key")).select("id", "n", F.xxhash64("band", "key").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").select("bucket")
-    further = F.array(*[F.xxhash64(F.lit(k), F.get("finer", F.pmod(F.col("band") + k, F.size("finer")))) for k in steps])
-    members = stored(members.join(shared, "bucket").select("id", "n", "bucket", further.alias("finer")), "near-buckets")
+    members = stored(members.join(shared, "bucket").select("id", "n", "bucket"), "near-buckets")
     wanted = members.select("id").distinct()
     bags = stored(texts.join(wanted, "id").dropDuplicates(["id"]).mapInPandas(bags_of, "id long, bag array<long>"), "near-bags")
 
     tried = stored(_pairs(_to_pivots(members), similarity), "near-pairs")
     links = stored(_checked(tried, bags, similarity), "near-links")
-    classes = components(links).select(F.col("node").alias("id"), F.col("component").alias("class"))
-    placed = members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    more = _pairs(_between_classes(placed, True), similarity).join(tried, ["a", "b"], "left_anti")
-    links = links.unionByName(_checked(more, bags, similarity))
+    placed = _placed(members, links)
+    spread = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
+    open_ = stored(placed.join(spread.filter("low <> high").select("bucket", "size"), "bucket"), "near-open")
+    small = open_.filter(F.col("size") <= SMALL)
+    other = small.select("bucket", *[F.col(c).alias(f"other{s}") for c, s in (("id", ""), ("n", "_n"), ("class", "_class"))])
+    more = small.join(other, "bucket").filter("class < other_class").select("id", "n", "other", "other_n")
+    large = open_.filter(F.col("size") > SMALL).select("id", "n", "class").distinct()
+    rare = stored(_rare_items(large.drop("class").join(bags, "id"), similarity).join(large.select("id", "class"), "id"), "near-rare")
+    more = _pairs(more.unionByName(_to_rare_pivots(rare)), similarity).join(tried, ["a", "b"], "left_anti")
+    links = stored(links.unionByName(_checked(more, bags, similarity)), "near-links")
+    if not rare.isEmpty():
+        rest = _pairs(_sharing_rare_items(_placed(rare.drop("class"), links), similarity), similarity)
+        links = links.unionByName(_checked(rest, bags, similarity))
     classes = components(links).select(F.col("node").alias("text_id"), F.col("component").alias("class_id"))
     return rows.join(classes, "text_id", "left").select("doc_id", "text_id", F.coalesce("class_id", "text_id").alias("class_id"))

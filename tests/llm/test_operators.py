@@ -74,6 +74,13 @@ def test_near_duplicate_classes(docs):
     assert all(found[i] == i for i in found if i > 2)
 
 
+def test_near_copies_among_many_texts_of_one_template(spark):
+    # Two nearly empty pages of a template among 698 filled ones; the ids decide which texts are picked in a bucket.
+    rows = [(2100 + i, f"{prose(23, 100)} {prose(230000 + i, 8 if i < 2 else 24)}") for i in range(700)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: 2100 if i == 2101 else i for i, _ in rows}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, 40), (40, 50), (7, 7), (None, 3)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
