@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, urls, warc
+from salesflow.llm import mixing, near_duplicates, neighbours, packing, quality, recipes, repeats, scoring, urls, warc, whitening
 from salesflow.llm.common import load
 
 
@@ -70,3 +70,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page after a round trip through web archives and their index."""
     return warc.archived_pages(load(spark, data_dir, "pages"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the documents with equal texts stays, for every document."""
+    found = recipes.equal_texts(load(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's place on the four strongest components, in standard deviations."""
+    found = whitening.whiten(load(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
