@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from salesflow.jobs import common
 from salesflow.operators.relational import dense_index
 from salesflow.plans import generator
@@ -32,6 +34,19 @@ def generate_order_run(spark, data_dir):
     return spark.read.parquet(target)
 
 
+def generator_repeatability(spark, data_dir):
+    """Two runs of one seed and stamp, the second from reshuffled tables, and how many of them hold each line."""
+    common.prepare_session(spark)
+    n = common.raw_orders(spark, data_dir).count()
+    customers, products = common.raw_customers(spark, data_dir), common.raw_products(spark, data_dir)
+    root = new_run_dir(spark, "generator_repeatability")
+    generator.generate_orders(customers, products, n, RUN_SEED, RUN_TIME).write.parquet(f"{root}/run=1")
+    generator.generate_orders(customers.repartition(7), products.repartition(3), n, RUN_SEED, RUN_TIME).write.parquet(f"{root}/run=2")
+    columns = [F.col(f"`{c}`") for c in RAW_ORDER_COLUMNS]
+    lines = spark.read.parquet(root).groupBy(*columns).agg(F.count_distinct("run").cast("int").alias("runs"))
+    return lines.select("order", "email", "item", "runs")
+
+
 def clone_customers_run(spark, data_dir, n: int = 10_000):
     common.prepare_session(spark)
     raw = f"{new_run_dir(spark, 'clone_customers_run')}/raw"

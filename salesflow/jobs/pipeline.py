@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from salesflow.jobs import common
+from salesflow.plans.reports import RUN_STAMPED_KEY
 from salesflow.session import new_run_dir
-from salesflow.sources.schemas import BATCH_COLUMN, RAW_ORDER_COLUMNS
+from salesflow.sources.schemas import BATCH_COLUMN, RAW_ORDER_COLUMNS, RAW_PRODUCT_COLUMNS
 from salesflow.sources.tables import (
     append_by_name,
     append_rows_by_name,
     change_feed,
+    number_arrivals,
     number_runs,
     seed_table,
     seed_tables,
@@ -112,16 +114,52 @@ def continuous_refresh(spark, data_dir):
     return refresh.continuous_refresh(spark, f"{run}/raw", f"{run}/out")
 
 
-def change_feed_orders_silver(spark, data_dir, start_batch: int = 1, end_batch: int | None = None):
+def change_feed_orders_silver(spark, data_dir, start_batch: int | None = None, end_batch: int | None = None):
     """Clean order lines gained in a range of load runs (default: all runs)."""
     common.prepare_session(spark)
-    run, layout = _fresh(spark, data_dir, "change_feed_orders_silver", orders_by_run=True, tables=("orders",))
+    _, layout = _fresh(spark, data_dir, "change_feed_orders_silver", orders_by_run=True, tables=("orders",))
     query = refresh.start_clean_table(spark, layout, "orders_silver")
     query.awaitTermination()
-    path = layout.table("orders_silver")
-    if end_batch is None:
-        end_batch = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0] or 0
-    return change_feed(spark, path, start_batch, end_batch)
+    return change_feed(spark, layout.table("orders_silver"), start_batch, end_batch)
+
+
+def _refreshed_by_run(spark, data_dir, name):
+    """All derived tables, refreshed from order lines and products that know their load run."""
+    common.prepare_session(spark)
+    run = new_run_dir(spark, name)
+    seed_raw(spark, data_dir, f"{run}/raw", orders_by_run=True, tables=("customers", "orders"))
+    stamp = F.nullif(F.regexp_extract("item", RUN_STAMPED_KEY, 1), F.lit(""))
+    append_by_name(number_arrivals(common.raw_products(spark, data_dir), stamp), f"{run}/raw/products", RAW_PRODUCT_COLUMNS)
+    refresh.refresh_pipeline(spark, f"{run}/raw", f"{run}/out")
+    return refresh.layout_for(spark, f"{run}/raw", f"{run}/out")
+
+
+#: The tables whose gains consumers follow, and the column that names a record.
+FOLLOWED_TABLES = {"products_silver": "item", "fact_orders": "order_id", "predicciones_devolucion": "order_id"}
+
+
+def change_feed_derived_tables(spark, data_dir, start_batch: int | None = None, end_batch: int | None = None):
+    """Records that products, facts and predictions gained in a range of load runs, with their rows.
+
+    ``change_feed`` returns the full rows of each table; this counts them per record.
+    """
+    layout = _refreshed_by_run(spark, data_dir, "change_feed_derived_tables")
+    out = None
+    for name, key in FOLLOWED_TABLES.items():
+        gained = change_feed(spark, layout.table(name), start_batch, end_batch)
+        one = gained.groupBy(F.lit(name).alias("table_name"), BATCH_COLUMN, F.col(key).alias("record_key"), "_change_type").agg(F.count(F.lit(1)).alias("rows"))
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def fact_orders_by_batch(spark, data_dir):
+    """Clean lines and fact rows of every load run, with their gross sales."""
+    layout = _refreshed_by_run(spark, data_dir, "fact_orders_by_batch")
+    runs = spark.read.parquet(layout.raw_table("orders")).groupBy(BATCH_COLUMN).agg(F.min("RegisterDate").alias("register_date"))
+    feed = change_feed(spark, layout.table("orders_silver")).groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("feed_rows"))
+    fact = change_feed(spark, layout.table("fact_orders")).groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("order_amount").alias("ventas"))
+    found = runs.join(feed, BATCH_COLUMN, "left").join(fact, BATCH_COLUMN, "left").fillna(0, ["feed_rows", "fact_rows"])
+    return found.select(BATCH_COLUMN, "register_date", "feed_rows", "fact_rows", "ventas").orderBy(BATCH_COLUMN)
 
 
 def seed_bronze_tables(spark, data_dir):

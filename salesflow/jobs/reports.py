@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from salesflow.jobs import common
 from salesflow.operators.quality import expectation_counts
-from salesflow.plans import cleaning, reports
+from salesflow.plans import cleaning, identities, reports
 
 
 def item_name_repairs(spark, data_dir):
@@ -43,6 +43,15 @@ def duplicate_customer_emails(spark, data_dir):
     return reports.duplicate_customer_emails(common.customers_silver(spark, data_dir), common.raw_customers(spark, data_dir))
 
 
+def resolve_customer_identities(spark, data_dir):
+    """Which customer registrations are one person, through any chain of shared emails and phones."""
+    return identities.customer_identities(common.customers_silver(spark, data_dir))
+
+
+def sales_overstatement_by_store(spark, data_dir):
+    return reports.sales_overstatement(common.raw_orders(spark, data_dir), common.customers_silver(spark, data_dir), common.products_silver(spark, data_dir))
+
+
 def orphan_fact_lines(spark, data_dir):
     return reports.orphan_fact_lines(
         common.orders_silver(spark, data_dir), common.customers_silver(spark, data_dir), common.products_silver(spark, data_dir)

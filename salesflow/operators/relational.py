@@ -81,9 +81,11 @@ def sample_dimension(
 
     ``pick`` is a uniform draw in [0, 1), so this samples the dimension with
     replacement.  The count is one number computed before the join.  Rows of an
-    empty dimension join nothing.
+    empty dimension join nothing.  Dimension rows with equal ``order_by`` are put
+    in order by their other columns, so that neither their order nor their
+    partitions matter.
     """
-    indexed = dense_index(dim, order_by, name="__pick_idx")
+    indexed = dense_index(dim, [*order_by, *[c for c in dim.columns if c not in order_by]], name="__pick_idx")
     n = dim.count()
     picked = rows.withColumn("__pick_idx", F.floor(pick * F.lit(n)).cast("long"))
     joined = picked.join(indexed, "__pick_idx", "inner")

@@ -142,8 +142,8 @@ def products_quarantine(raw: DataFrame, now: Column | None = None) -> DataFrame:
     )
 
 
-def project_orders(raw: DataFrame) -> DataFrame:
-    """Typed, repaired and defect-labelled order columns, before any rule."""
+def project_orders(raw: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Typed, repaired and defect-labelled order columns, before any rule; ``keep`` names raw columns to carry along."""
     return raw.select(
         F.col("order").alias("order_id"),
         normalize_email("email").alias("email"),
@@ -169,6 +169,7 @@ def project_orders(raw: DataFrame) -> DataFrame:
         fix_mojibake("s_item_style").alias("item_style"),
         classify_text_issue("s_item_name").alias("text_issue_type"),
         flag_text_issue("s_item_name", "s_item_category").alias("had_text_issue"),
+        *keep,
         *_passthrough(raw),
     )
 

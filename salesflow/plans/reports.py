@@ -22,13 +22,40 @@ from salesflow.functions.casting import (
 )
 from salesflow.functions.text import classify_text_issue, clean_text
 from salesflow.functions.time import utc_day
+from salesflow.operators.quality import expect_or_drop
 from salesflow.operators.relational import enrich
+from salesflow.plans import cleaning
 from salesflow.plans.dashboards import _KEPT_ORDER_LINES_SQL, _FACT_MULTIPLICITY_SQL
 from salesflow.plans.facts import RETURN_STATUS
 from salesflow.sources.schemas import RAW_ORDER_COLUMNS
 
 
 
+def sales_overstatement(raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store, reported gross sales split into current lines, re-sent lines and lines multiplied by the fact join.
+
+    Of the clean lines of an order id the current one was updated last; then
+    corrections come before others, then the larger amount, then the later store
+    name.  ``max_by`` combines in every task before the shuffle.
+    """
+    clean = cleaning.project_orders(raw_orders.withColumn("__rank", F.struct("UpdateDate", F.coalesce(F.col("IUD") == "U", F.lit(False)).alias("fixed"))), ["__rank"])
+    clean = expect_or_drop(clean, cleaning.ORDER_RULES).select("order_id", "email", "item", "order_amount", "store_name", "__rank")
+    place = F.struct("__rank", "order_amount", "store_name")
+    current = clean.groupBy("order_id").agg(F.max(place).alias("last")).groupBy("last.store_name").agg(
+        F.count("*").alias("current_lines"), F.sum("last.order_amount").alias("current_sales"))
+    # How often the fact join repeats a line: the matches in either table, one at least.
+    matches = lambda dim, key: dim.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"__{key}")).agg(F.count("*").alias(f"__n_{key}"))
+    joined = enrich(enrich(clean, matches(customers, "email"), "email", "__email"), matches(products, "item"), "item", "__item")
+    times = F.coalesce("__n_email", F.lit(1)) * F.coalesce("__n_item", F.lit(1))
+    money = lambda total: F.coalesce(total, F.lit(0)).cast("decimal(24,2)")
+    sold = joined.groupBy("store_name").agg(F.sum("order_amount").alias("clean"), F.sum(F.col("order_amount") * times.cast("decimal(20,0)")).alias("reported"))
+    found = sold.alias("s").join(current.alias("c"), F.col("s.store_name").eqNullSafe(F.col("c.store_name")), "left")
+    return found.select(
+        "s.store_name", money(F.col("reported")).alias("reported_sales"), F.coalesce("current_lines", F.lit(0)).cast("long").alias("current_lines"),
+        money(F.col("current_sales")).alias("current_sales"), money(F.col("clean") - F.coalesce("current_sales", F.lit(0))).alias("resend_excess"),
+        money(F.col("reported") - F.col("clean")).alias("join_excess"))
+
+
 def _is_return():
     return F.col("order_status") == RETURN_STATUS
 

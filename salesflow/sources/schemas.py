@@ -36,12 +36,16 @@ RAW_COLUMNS = {
 }
 
 BATCH_COLUMN = "_batch_id"
+#: First and last load run of the folder that a row is stored in, and the micro-batch that stored it.
+FIRST_RUN, LAST_RUN, EPOCH_COLUMN = "_first_run", "_last_run", "_epoch"
+BOOKKEEPING = (BATCH_COLUMN, FIRST_RUN, LAST_RUN, EPOCH_COLUMN)
 
 
 def string_schema(columns: list[str], batch: bool = False) -> T.StructType:
+    """Text columns; with ``batch`` also the load run of a row and those of its folder."""
     fields = [T.StructField(c, T.StringType(), True) for c in columns]
     if batch:
-        fields.append(T.StructField(BATCH_COLUMN, T.LongType(), True))
+        fields += [T.StructField(c, T.LongType(), True) for c in (BATCH_COLUMN, FIRST_RUN, LAST_RUN)]
     return T.StructType(fields)
 
 

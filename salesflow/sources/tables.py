@@ -1,20 +1,22 @@
 """Tables as Parquet folders: read, seed once, append load runs exactly once.
 
 A namespace is a folder; each table is a sub-folder.  Raw tables are
-append-only.  Appended load runs are stored in ``_batch_id=<n>`` partition
-folders, which the write job renames into place when complete, so a batch
-folder that exists is a batch that is complete.  That makes re-running an
-append safe: completed batch ids are skipped.
+append-only.  Each row carries the number of its load run in ``_batch_id``, and
+neighbouring runs that arrive together share a folder
+``_first_run=<a>/_last_run=<b>``.  The write job renames a folder into place when
+it is complete, so the runs of a folder that exists are complete.  That makes
+re-running an append safe, since completed runs are skipped, and a range of runs
+opens only the folders and files that hold some of them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesflow.sources.schemas import BATCH_COLUMN
+from salesflow.sources.schemas import BATCH_COLUMN, BOOKKEEPING, FIRST_RUN, LAST_RUN
 
 
 def table_path(namespace: str, name: str) -> str:
@@ -78,31 +80,42 @@ def seed_tables(spark: SparkSession, seeds: dict[str, DataFrame], namespace: str
     return counts
 
 
-def completed_batch_ids(spark: SparkSession, target: str) -> list[int]:
-    """Batch ids already published in ``target``: the names of its batch folders.
+def _folders(store, path) -> list[tuple[str, object]]:
+    return [(entry.getPath().getName(), entry.getPath()) for entry in store.listStatus(path)]
 
-    There is one folder per load run, and no data file is opened.
-    """
+
+def completed_batch_ids(spark: SparkSession, target: str) -> list[int]:
+    """Load runs already published in ``target``, by the names of its folders; no data file is opened."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
     store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not store.exists(path):
         return []
-    names = [entry.getPath().getName() for entry in store.listStatus(path)]
-    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH_COLUMN}="))
+    done: set[int] = set()
+    for name, folder in _folders(store, path):
+        if name.startswith(f"{FIRST_RUN}="):
+            first = int(name.partition("=")[2])
+            lasts = [int(inner.partition("=")[2]) for inner, _ in _folders(store, folder) if inner.startswith(f"{LAST_RUN}=")]
+            done.update(range(first, max(lasts, default=first - 1) + 1))
+    return sorted(done)
+
+
+def _neighbours(ids: list[int]) -> list[tuple[int, int, int]]:
+    """Every id of a sorted list with the first and last of the unbroken sequence that it lies in."""
+    breaks = [i for i in range(len(ids)) if i == 0 or ids[i] != ids[i - 1] + 1] + [len(ids)]
+    return [(ids[k], ids[a], ids[b - 1]) for a, b in zip(breaks, breaks[1:]) for k in range(a, b)]
 
 
 def append_by_name(df: DataFrame, target: str, columns: list[str], batch_id: int | None = None) -> list[int]:
-    """Append rows to ``target`` by column name, each batch exactly once.
+    """Append rows to ``target`` by column name, each load run exactly once.
 
     ``columns`` is the target's column list; input columns are matched by
     name in any order, missing ones become NULL, extra ones are ignored.
-    Batch ids come from ``batch_id`` or from the input's ``_batch_id``
-    column.  The write job renames each finished batch folder into place, so a
-    folder that exists is complete: its batch is skipped, also after a run that
-    stopped half way, and a stream never meets a batch twice.  Needs a store
-    with atomic renames.  Rows are grouped by batch; small batches become one
-    file each and large ones are split over several tasks.  Returns the batch
-    ids written.
+    Runs come from ``batch_id`` or from the input's ``_batch_id`` column.
+    Unbroken sequences of runs are stored together, in order of their runs and
+    split by size, so that many small runs make few files and a large one many.
+    A folder appears only when complete: its runs are skipped from then on, also
+    after an append that stopped half way, and a stream never meets a run twice.
+    Needs a store with atomic renames.  Returns the runs written.
     """
     spark = df.sparkSession
     present = set(df.columns)
@@ -110,20 +123,25 @@ def append_by_name(df: DataFrame, target: str, columns: list[str], batch_id: int
         *[F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c) for c in columns],
         (F.lit(batch_id) if batch_id is not None else F.col(BATCH_COLUMN)).cast("long").alias(BATCH_COLUMN),
     )
+    done = set(completed_batch_ids(spark, target))
     # One id per load run: bounded, here and below.
-    done = spark.createDataFrame([(i,) for i in completed_batch_ids(spark, target)], f"{BATCH_COLUMN} long")
-    new = projected.join(F.broadcast(done), BATCH_COLUMN, "left_anti")
-    ids = [r[0] for r in new.select(BATCH_COLUMN).distinct().collect()]
+    found = {r[0] for r in projected.select(BATCH_COLUMN).distinct().collect()}
+    if None in found:
+        raise ValueError(f"rows without {BATCH_COLUMN} cannot be appended exactly once")
+    ids = sorted(found - done)
     if not ids:
         return []
+    folders = F.broadcast(spark.createDataFrame(_neighbours(ids), f"{BATCH_COLUMN} long, {FIRST_RUN} long, {LAST_RUN} long"))
+    new = projected.join(folders, BATCH_COLUMN)
     (
-        new.hint("rebalance", BATCH_COLUMN)
+        new.repartitionByRange(FIRST_RUN, BATCH_COLUMN, F.xxhash64(*[F.col(f"`{c}`") for c in columns]))
+        .sortWithinPartitions(FIRST_RUN, LAST_RUN, BATCH_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(FIRST_RUN, LAST_RUN)
         .parquet(target)
     )
-    return sorted(ids)
+    return ids
 
 
 def append_rows_by_name(df: DataFrame, target: str, columns: list[str]) -> None:
@@ -145,14 +163,27 @@ def number_runs(df: DataFrame, run_col: str, batch_col: str = BATCH_COLUMN) -> D
     return df.join(F.broadcast(ranked), df[run_col].eqNullSafe(ranked[run_col]), "inner").drop(ranked[run_col])
 
 
-def change_feed(spark: SparkSession, path: str, start_batch: int, end_batch: int) -> DataFrame:
-    """Rows a table gained in batches ``start_batch``..``end_batch`` (inclusive).
+def number_arrivals(df: DataFrame, stamp: Column, batch_col: str = BATCH_COLUMN) -> DataFrame:
+    """Tag rows with the load run that their ``stamp`` names: 1 without a stamp, then 2, 3, ... by rising stamp."""
+    marked = df.withColumn("__stamp", stamp)
+    stamps = marked.select("__stamp").distinct().filter("__stamp IS NOT NULL")
+    ranked = stamps.withColumn(batch_col, F.row_number().over(Window.orderBy("__stamp")).cast("long") + 1)
+    # One row per load run.
+    return marked.join(F.broadcast(ranked), "__stamp", "left").withColumn(batch_col, F.coalesce(batch_col, F.lit(1).cast("long"))).drop("__stamp")
+
 
-    Tables only grow, so every change is an insert.  The range filter is on
-    the partition column, so other batches' files are never opened.
+def change_feed(spark: SparkSession, path: str, start_batch: int | None = None, end_batch: int | None = None) -> DataFrame:
+    """Rows a table gained in load runs ``start_batch``..``end_batch`` (inclusive; open without a bound).
+
+    Tables only grow, so every change is an insert.  Folders of other runs are
+    not opened, and within the others Parquet's statistics skip what lies outside.
     """
     df = spark.read.parquet(path)
-    data_cols = [c for c in df.columns if c != BATCH_COLUMN]
-    return df.filter(F.col(BATCH_COLUMN).between(start_batch, end_batch)).select(
-        *data_cols, F.lit("insert").alias("_change_type"), F.col(BATCH_COLUMN).cast("long")
-    )
+    if start_batch is not None:
+        df = df.filter(F.col(BATCH_COLUMN) >= start_batch)
+        df = df.filter(F.col(LAST_RUN) >= start_batch) if LAST_RUN in df.columns else df
+    if end_batch is not None:
+        df = df.filter(F.col(BATCH_COLUMN) <= end_batch)
+        df = df.filter(F.col(FIRST_RUN) <= end_batch) if FIRST_RUN in df.columns else df
+    data_cols = [c for c in df.columns if c not in BOOKKEEPING]
+    return df.select(*data_cols, F.lit("insert").alias("_change_type"), F.col(BATCH_COLUMN).cast("long"))

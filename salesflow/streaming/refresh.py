@@ -29,11 +29,9 @@ from pyspark.sql import types as T
 
 from salesflow.operators.quality import Rule, expect_or_drop, expectation_counts
 from salesflow.plans import cleaning, facts
-from salesflow.sources.schemas import BATCH_COLUMN, RAW_COLUMNS, string_schema
+from salesflow.sources.schemas import BATCH_COLUMN, BOOKKEEPING, EPOCH_COLUMN, RAW_COLUMNS, string_schema
 from salesflow.sources.tables import publish, table_exists, table_path
 
-EPOCH_COLUMN = "_epoch"
-
 CLEAN_TABLES = ["customers_silver", "products_silver", "products_quarantine", "orders_silver"]
 RULED_TABLES = ["customers_silver", "products_silver", "orders_silver"]
 DERIVED_TABLES = CLEAN_TABLES + ["fact_orders", "predicciones_devolucion"]
@@ -110,8 +108,6 @@ def refresh_table(
 ):
     """Append a stream's rows to a Parquet table exactly once; returns the running query."""
     writer = stream.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    if BATCH_COLUMN in stream.columns:
-        writer = writer.partitionBy(BATCH_COLUMN)
     return _trigger(writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}").outputMode("append"), continuous, interval).start()
 
 
@@ -155,7 +151,7 @@ def clean_schema(spark: SparkSession, layout: Layout, name: str = "orders_silver
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A derived table as it stands, without bookkeeping columns."""
     df = spark.read.parquet(path)
-    return df.drop(*[c for c in (BATCH_COLUMN, EPOCH_COLUMN) if c in df.columns])
+    return df.drop(*BOOKKEEPING)
 
 
 def start_fact_table(spark: SparkSession, layout: Layout, continuous: bool = False, interval: str = "5 seconds"):
@@ -168,6 +164,9 @@ def start_fact_table(spark: SparkSession, layout: Layout, continuous: bool = Fal
     def write_batch(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
         fact = facts.fact_orders(batch, read_table(s, customers_path), read_table(s, products_path))
+        if BATCH_COLUMN in fact.columns:
+            # In order of load runs, so that a range of them skips most of every file.
+            fact = fact.sortWithinPartitions(BATCH_COLUMN)
         publish(fact, f"{target}/{EPOCH_COLUMN}={epoch}")
 
     writer = orders.writeStream.foreachBatch(write_batch).option("checkpointLocation", layout.checkpoint("fact_orders"))
