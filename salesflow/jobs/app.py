@@ -7,6 +7,7 @@ from salesflow.session import new_run_dir
 from salesflow.sources import app_orders
 from salesflow.sources.schemas import APP_ORDER_COLUMNS
 from salesflow.sources.tables import append_by_name, completed_batch_ids, table_exists
+from salesflow.streaming.refresh import read_table
 
 
 def conform_app_order_requests(spark, data_dir):
@@ -43,6 +44,15 @@ def sync_app_orders(spark, data_dir):
     return spark.read.parquet(target).select(*APP_ORDER_COLUMNS)
 
 
+def fact_app_orders(spark, data_dir):
+    """App orders in fact-table form, loaded twice: the second load adds nothing."""
+    fact_table = f"{new_run_dir(spark, 'fact_app_orders')}/fact_orders"
+    customers, products = common.customers_silver(spark, data_dir), common.products_silver(spark, data_dir)
+    for _ in range(2):
+        app_orders.load_app_facts(common.load(spark, data_dir, "app_orders"), customers, products, fact_table)
+    return read_table(spark, fact_table)
+
+
 def app_capture_report(spark, data_dir):
     return app_orders.capture_report(
         common.load(spark, data_dir, "app_orders"), common.load(spark, data_dir, "app_order_requests")

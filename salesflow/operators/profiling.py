@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.session import stored
+
 
 def unpivot_values(df: DataFrame, numeric: list[str], categorical: list[str], keep: list[str]) -> DataFrame:
     """One row per (input row, profiled column): ``column_name``, ``sval`` (text) and ``dval`` (number).
@@ -76,7 +78,7 @@ def profile_counts(counts: DataFrame, keys: list[str], exact_distinct: bool = Tr
     )
 
 
-def _rows_behind(values: DataFrame) -> Column:
+def rows_behind(values: DataFrame) -> Column:
     """How many rows a value stands for: its ``n``, or 1 where values are not counted."""
     return F.col("n") if "n" in values.columns else F.lit(1).cast("long")
 
@@ -146,7 +148,7 @@ def numeric_drift(
     window of the next), counted per bin, and only the small histograms are
     compared.
     """
-    values = values.select(*keys, window, "v", _rows_behind(values).alias("__rows"))
+    values = values.select(*keys, window, "v", rows_behind(values).alias("__rows"))
     stats = values.groupBy(*keys, window).agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("__rows").alias("n"))
     pairs = _pairs(stats, keys, window, previous).select(
         *[F.col(f"c.{k}").alias(k) for k in keys],
@@ -164,8 +166,7 @@ def numeric_drift(
             F.struct(following(F.col(window)).alias("__pair"), F.lit(1).alias("__role")),
         )),
     )
-    # One row per window pair: bounded by the number of windows times groups.
-    placed = join_null_safe(roles, F.broadcast(pairs.select(*keys, "__pair", "__lo", "__step")), keys + ["__pair"])
+    placed = join_null_safe(roles, pairs.select(*keys, "__pair", "__lo", "__step"), keys + ["__pair"])
     bin_col = F.when(F.col("__step") == 0, F.lit(0)).otherwise(
         F.least(F.lit(BINS - 1), F.floor((F.col("v") - F.col("__lo")) / F.col("__step")).cast("int"))
     )
@@ -204,7 +205,7 @@ def categorical_drift(
     are already counted, their number of rows ``n``.  Only
     frequency tables are joined, never the rows themselves.
     """
-    counts = values.groupBy(*keys, window, "v").agg(F.sum(_rows_behind(values)).alias("n"))
+    counts = values.groupBy(*keys, window, "v").agg(F.sum(rows_behind(values)).alias("n"))
     totals = counts.groupBy(*keys, window).agg(F.sum("n").alias("total"))
     pairs = _pairs(totals, keys, window, previous).select(
         *[F.col(f"c.{k}").alias(k) for k in keys],
@@ -240,13 +241,13 @@ def categorical_drift(
 def cumulative_counts(counts: DataFrame, group: str, order: str, weight: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``__cum_end``: the running total of ``weight`` in ``order`` within each ``group``.
 
-    Rows are range-partitioned on (group, order); each partition sums its own
-    rows, and a small table of per-partition totals (one row per partition
-    and group) gives every partition the total of the partitions before it.
-    No group is ever gathered whole in one task.
+    Rows are range-partitioned on (group, order) and written once; each
+    partition sums its own rows, and a small table of per-partition totals (one
+    row per partition and group) gives every partition the total of the
+    partitions before it.  No group is ever gathered whole in one task.
     """
     parts = num_partitions or max(counts.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = counts.repartitionByRange(parts, F.col(group), F.col(order)).withColumn("__part", F.spark_partition_id())
+    ranged = stored(counts.repartitionByRange(parts, F.col(group), F.col(order)).withColumn("__part", F.spark_partition_id()), "cumulative-counts")
     local = Window.partitionBy("__part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     with_local = ranged.withColumn("__local", F.sum(weight).over(local))
     totals = with_local.groupBy("__part", group).agg(F.sum(weight).alias("__part_total"))
@@ -263,19 +264,22 @@ def cumulative_counts(counts: DataFrame, group: str, order: str, weight: str, nu
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
-    """Linear-interpolated quantiles at 0-based position p(n-1) over non-NULL values.
+    """Linear-interpolated quantiles at 0-based position p(n-1) over non-NULL values."""
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns
+    ]))).filter(F.col("v").isNotNull())
+    return quantiles_of_counts(long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("__n")), columns, probs)
+
 
-    Values are counted per distinct value, ranked with distributed
-    cumulative counts, and the two ranks around each position are looked up
+def quantiles_of_counts(counts: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
+    """The same from counted values: one row per ``column_name`` and ``v`` with its number of rows ``__n``.
+
+    Values are ranked with distributed cumulative counts, and the two ranks around each position are looked up
     by a join with a small table of targets (columns x probabilities x 2).
     Memory per task is bounded by its range partition, not by the number of
     distinct values of a column.
     """
-    spark = df.sparkSession
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns
-    ]))).filter(F.col("v").isNotNull())
-    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("__n"))
+    spark = counts.sparkSession
     ranked = cumulative_counts(counts, "column_name", "v", "__n").withColumn("__cum_start", F.col("__cum_end") - F.col("__n"))
     sizes = counts.groupBy("column_name").agg(F.sum("__n").alias("__total"))
     grid = spark.createDataFrame(

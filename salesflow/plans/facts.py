@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.functions.casting import normalize_email
+from salesflow.functions.text import classify_text_issue, clean_text, fix_mojibake, flag_text_issue
 from salesflow.operators.relational import enrich
 from salesflow.sources.schemas import BATCH_COLUMN
 
@@ -60,6 +62,21 @@ def fact_orders(
     return j.select(*out)
 
 
+def clean_app_orders(app_orders: DataFrame) -> DataFrame:
+    """Orders captured in the app in the form of clean order lines, with the same repairs and rules.
+
+    What the app does not record is NULL.
+    """
+    made = {
+        "email": normalize_email("email"), "store_name": fix_mojibake("store_name"), "item_category": fix_mojibake("item_category"),
+        "item_name": clean_text("item_name"), "text_issue_type": classify_text_issue("item_name"), "had_text_issue": flag_text_issue("item_name", "item_category"),
+        "order_discount": F.lit(None).cast("decimal(14,2)"),
+    }
+    columns = [c for c, _ in FACT_ORDER_COLUMNS] + ["email"]
+    kept = app_orders.filter("order_id IS NOT NULL AND quantity > 0 AND order_amount >= 0")
+    return kept.select(*[made.get(c, F.col(c) if c in app_orders.columns else F.lit(None).cast("string")).alias(c) for c in columns])
+
+
 RETURN_STATUS = "Devolución"
 RETURN_MODEL_ID = "modelo_devolucion_v1"
 

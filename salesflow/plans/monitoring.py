@@ -71,13 +71,13 @@ def value_counts(
     """Rows per column value, slice results and window of the finest granularity.
 
     Every fact row is counted here once per column; windows and slices are
-    expanded from these counts afterwards, so their number does not multiply
+    expanded from these counts afterwards (which skips NULL times), so their number does not multiply
     the rows that are shuffled.  Slices are SQL expressions over the columns
     of ``df``; the result of the i-th is ``slice_i`` as text.
     """
     finest = min(granularities, key=GRANULARITY_SECONDS.get)
     results = [F.expr(text).cast("string").alias(f"slice_{i}") for i, text in enumerate(slices)]
-    rows = df.filter(F.col(ts).isNotNull()).select(
+    rows = df.select(
         window_start(ts, finest).alias("__time"), *results, *[c for c in dict.fromkeys([*numeric, *categorical])])
     keys = ["__time", *[f"slice_{i}" for i in range(len(slices))]]
     long = profiling.unpivot_values(rows, numeric, categorical, keys)
@@ -117,29 +117,34 @@ def drift_summary(profile: DataFrame) -> DataFrame:
     )
 
 
-def _slice_values(fact: DataFrame, ts: str, columns: list[str], slices: list[str], as_text: bool) -> DataFrame:
-    counts = value_counts(fact, ts, *(([], columns) if as_text else (columns, [])), slices)
+def slice_values(counts: DataFrame, columns: list[str], slices: list[str], as_text: bool) -> DataFrame:
+    """The counted non-NULL values of some columns, in every window and slice."""
     value = F.col("sval" if as_text else "dval").alias("v")
-    return sliced(windowed(counts, "__time"), slices).select(*SLICE_KEYS, "window_start", "column_name", value, "n").filter("v IS NOT NULL")
+    wanted = counts.filter(F.col("column_name").isin(columns))
+    return sliced(windowed(wanted, "__time"), slices).select(*SLICE_KEYS, "window_start", "column_name", value, "n").filter("v IS NOT NULL")
 
 
-def drift_numeric(fact: DataFrame, ts: str = "order_timestamp", columns=DRIFT_NUMERIC, slices=SLICE_COLUMNS) -> DataFrame:
-    values = _slice_values(fact, ts, columns, slices, as_text=False)
-    keys = SLICE_KEYS + ["column_name"]
-    return profiling.numeric_drift(values, keys, "window_start", _previous_for("c"), next_window).select(
+def numeric_drift_of(values: DataFrame) -> DataFrame:
+    return profiling.numeric_drift(values, SLICE_KEYS + ["column_name"], "window_start", _previous_for("c"), next_window).select(
         "granularity", "window_start", "slice_key", "slice_value", "column_name", "ks", "wasserstein", "psi"
     )
 
 
-def drift_categorical(fact: DataFrame, ts: str = "order_timestamp", columns=DRIFT_CATEGORICAL, slices=SLICE_COLUMNS) -> DataFrame:
-    values = _slice_values(fact, ts, columns, slices, as_text=True)
-    keys = SLICE_KEYS + ["column_name"]
-    return profiling.categorical_drift(values, keys, "window_start", _previous_for("c")).select(
+def categorical_drift_of(values: DataFrame) -> DataFrame:
+    return profiling.categorical_drift(values, SLICE_KEYS + ["column_name"], "window_start", _previous_for("c")).select(
         "granularity", "window_start", "slice_key", "slice_value", "column_name",
         "chi_square", "total_variation", "js_distance",
     )
 
 
+def drift_numeric(fact: DataFrame, ts: str = "order_timestamp", columns=DRIFT_NUMERIC, slices=SLICE_COLUMNS) -> DataFrame:
+    return numeric_drift_of(slice_values(value_counts(fact, ts, columns, [], slices), columns, slices, as_text=False))
+
+
+def drift_categorical(fact: DataFrame, ts: str = "order_timestamp", columns=DRIFT_CATEGORICAL, slices=SLICE_COLUMNS) -> DataFrame:
+    return categorical_drift_of(slice_values(value_counts(fact, ts, [], columns, slices), columns, slices, as_text=True))
+
+
 PRODUCT_DECIMALS = ["price", "msrp"]
 PRODUCT_CATEGORICAL_DRIFT = ["brand", "sales_channel", "size", "fit", "style"]
 
@@ -148,31 +153,32 @@ def profile_snapshot(products: DataFrame) -> DataFrame:
     return profiling.column_profile(products, PRODUCT_DECIMALS)
 
 
+def snapshot_counts(products: DataFrame) -> DataFrame:
+    """Rows per value of every column; counts of separate sets of products can be added up."""
+    text = [c for c in products.columns if c not in PRODUCT_DECIMALS]
+    long = profiling.unpivot_values(products, [c for c in products.columns if c in PRODUCT_DECIMALS], text, [])
+    return long.groupBy("column_name", "sval", "dval").agg(F.count(F.lit(1)).alias("n"))
+
+
 def drift_snapshot(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Drift of every column between two refreshes of a table without a time column.
+    """Drift of every column between two refreshes of a table without a time column."""
+    return drift_of_counts(snapshot_counts(previous.select(*current.columns)), snapshot_counts(current), current.columns)
+
+
+def drift_of_counts(previous: DataFrame, current: DataFrame, columns: list[str]) -> DataFrame:
+    """The same from the value counts of both refreshes.
 
     The two snapshots are labelled 0 (previous) and 1 (current) and go
     through the same window-pair statistics as the time-series monitor.
     """
-    cols = current.columns
-    both = previous.select(*cols, F.lit(0).alias("__snap")).unionByName(current.select(*cols, F.lit(1).alias("__snap")))
-    numeric = [c for c in cols if c in PRODUCT_DECIMALS]
-    categorical = [c for c in cols if c not in PRODUCT_DECIMALS]
-    long = profiling.unpivot_values(both, numeric, categorical, ["__snap"])
-    prof = profiling.profile_long(long, ["__snap"])
-    summary = profiling.summary_drift(prof, [], "__snap", lambda s: s - 1)
-    shift_back, shift_fwd = (lambda s: s - 1), (lambda s: s + 1)
-    nvals = both.select("__snap", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric
-    ]))).filter(F.col("v").isNotNull())
-    num = profiling.numeric_drift(nvals, ["column_name"], "__snap", shift_back, shift_fwd)
-    cat_cols = [c for c in PRODUCT_CATEGORICAL_DRIFT if c in cols]
-    cvals = both.select("__snap", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cat_cols
-    ]))).filter(F.col("v").isNotNull())
-    cat = profiling.categorical_drift(cvals, ["column_name"], "__snap", shift_back)
-    names = F.array(*[F.lit(c) for c in cols])
-    base = current.sparkSession.range(1).select(F.explode(names).alias("column_name"))
+    both = previous.withColumn("__snap", F.lit(0)).unionByName(current.withColumn("__snap", F.lit(1)))
+    back, forth = (lambda s: s - 1), (lambda s: s + 1)
+    summary = profiling.summary_drift(profiling.profile_counts(both, ["__snap"]), [], "__snap", back)
+    numbers = both.filter(F.col("column_name").isin(PRODUCT_DECIMALS) & F.col("dval").isNotNull()).select("column_name", "__snap", F.col("dval").alias("v"), "n")
+    num = profiling.numeric_drift(numbers, ["column_name"], "__snap", back, forth)
+    texts = both.filter(F.col("column_name").isin(PRODUCT_CATEGORICAL_DRIFT) & F.col("sval").isNotNull()).select("column_name", "__snap", F.col("sval").alias("v"), "n")
+    cat = profiling.categorical_drift(texts, ["column_name"], "__snap", back)
+    base = current.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
     return (
         base.join(summary.filter(F.col("__snap") == 1).drop("__snap"), "column_name", "left")
         .join(num.filter(F.col("__snap") == 1).drop("__snap"), "column_name", "left")
@@ -185,17 +191,26 @@ def drift_snapshot(previous: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def prediction_counts(log: DataFrame) -> DataFrame:
+    """Rows per model, hour, label, prediction and score: the log's own columns and ``n``."""
+    return log.groupBy("model_id", window_start("order_ts", "1 hour").alias("order_ts"), "label", "prediction_label", "prediction_score").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def confusion_matrix(log: DataFrame, granularities: list[str] = GRANULARITIES, include_all: bool = True) -> DataFrame:
-    """Counts per model, window, label and prediction; 'all' covers every row (window NULL)."""
+    """Counts per model, window, label and prediction; 'all' covers every row (window NULL).
+
+    ``log`` may be counted already, by ``prediction_counts``.
+    """
     entries = [
         F.struct(F.lit(g).alias("granularity"), window_start("order_ts", g).alias("window_start")) for g in granularities
     ]
     if include_all:
         entries.append(F.struct(F.lit("all").alias("granularity"), F.lit(None).cast("timestamp").alias("window_start")))
-    expanded = log.select("model_id", "order_ts", "label", "prediction_label", F.inline(F.array(*entries)))
+    expanded = log.select("model_id", "order_ts", "label", "prediction_label", profiling.rows_behind(log).alias("n"), F.inline(F.array(*entries)))
     expanded = expanded.filter((F.col("granularity") == "all") | F.col("order_ts").isNotNull())
     return expanded.groupBy("model_id", "granularity", "window_start", "label", "prediction_label").agg(
-        F.count(F.lit(1)).alias("n")
+        F.sum("n").alias("n")
     )
 
 
@@ -240,13 +255,13 @@ def classification_quality(confusion: DataFrame) -> DataFrame:
 
 
 def prediction_drift(log: DataFrame) -> DataFrame:
-    """Drift of score (numeric), prediction and label (categorical) per model and window."""
-    w = windowed(log.select("model_id", "order_ts", "prediction_score", "prediction_label", "label"), "order_ts")
+    """Drift of score (numeric), prediction and label (categorical) per model and window; ``log`` may be counted already."""
+    w = windowed(log.select("model_id", "order_ts", "prediction_score", "prediction_label", "label", profiling.rows_behind(log).alias("n")), "order_ts")
     keys = ["model_id", "granularity", "column_name"]
     nvals = w.select("model_id", "granularity", "window_start", F.lit("prediction_score").alias("column_name"),
-                     F.col("prediction_score").cast("double").alias("v")).filter(F.col("v").isNotNull())
+                     F.col("prediction_score").cast("double").alias("v"), "n").filter(F.col("v").isNotNull())
     num = profiling.numeric_drift(nvals, keys, "window_start", _previous_for("c"), next_window)
-    cvals = w.select("model_id", "granularity", "window_start", F.inline(F.array(
+    cvals = w.select("model_id", "granularity", "window_start", "n", F.inline(F.array(
         F.struct(F.lit("prediction_label").alias("column_name"), F.col("prediction_label").cast("string").alias("v")),
         F.struct(F.lit("label").alias("column_name"), F.col("label").cast("string").alias("v")),
     ))).filter(F.col("v").isNotNull())

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.casting import safe_decimal, safe_int
 from salesflow.operators.relational import enrich
-from salesflow.sources.schemas import APP_ORDER_COLUMNS
+from salesflow.plans.facts import clean_app_orders, fact_orders
+from salesflow.sources.schemas import APP_ORDER_COLUMNS, BATCH_COLUMN, EPOCH_COLUMN
+from salesflow.sources.tables import publish, table_exists
 
 DEFAULT_SOURCE = "app"
 
@@ -134,6 +136,27 @@ def rows_to_sync(source: DataFrame, target: DataFrame | None, key: str = "order_
     return src.join(target.select(key).distinct(), key, "left_anti")
 
 
+def load_app_facts(app_orders: DataFrame, customers: DataFrame, products: DataFrame, fact_table: str) -> bool:
+    """Add captured orders to the fact table that sales reports read; True if any were new.
+
+    An order is added once, with all its matching customers and products, and is
+    not revised later.  Each load is a folder that appears when complete, numbered
+    downwards from -1, while the refresh of the order lines counts upwards.
+    """
+    spark = app_orders.sparkSession
+    orders, load, batched = clean_app_orders(app_orders), -1, False
+    if table_exists(spark, fact_table):
+        present = spark.read.parquet(fact_table)
+        batched = BATCH_COLUMN in present.columns
+        loaded = present.filter(F.col(EPOCH_COLUMN) < 0)
+        orders = orders.join(loaded.select("order_id").distinct(), "order_id", "left_anti")
+        if orders.isEmpty():
+            return False
+        load = (loaded.agg(F.min(EPOCH_COLUMN)).first()[0] or 0) - 1
+    rows = fact_orders(orders, customers, products)
+    return publish(rows.withColumn(BATCH_COLUMN, F.lit(None).cast("long")) if batched else rows, f"{fact_table}/{EPOCH_COLUMN}={load}")
+
+
 # Reference SQL (DuckDB dialect) for the per-batch capture report.
 CAPTURE_REPORT_SQL = """
 WITH r AS (SELECT * FROM app_order_requests),

@@ -21,7 +21,9 @@ while earlier generations stay untouched for readers still using them.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,22 +206,25 @@ def refresh_pipeline(
     out_root: str,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Bring the six derived tables up to date, clean tables first; returns row counts.
+    """Bring the six derived tables up to date, clean tables first; returns row counts."""
+    layout = layout_for(spark, raw_root, out_root, full_refresh)
+    bring_up_to_date(spark, layout)
+    return table_counts(spark, layout)
+
+
+def bring_up_to_date(spark: SparkSession, layout: Layout) -> None:
+    """Take all new raw rows through the six tables.
 
     The four clean tables are independent streams and run side by side; the
     fact table and the prediction log start once clean orders and both
     dimensions are complete.
     """
-    layout = layout_for(spark, raw_root, out_root, full_refresh)
     run_id = uuid.uuid4().hex
-    started = [start_clean_table(spark, layout, name) for name in CLEAN_TABLES]
-    started += [start_rule_log(spark, layout, name, run_id) for name in RULED_TABLES]
-    for query in started:
-        query.awaitTermination()
-    downstream = [start_fact_table(spark, layout), start_predictions_table(spark, layout)]
-    for query in downstream:
-        query.awaitTermination()
-    return table_counts(spark, layout)
+    clean = [partial(start_clean_table, spark, layout, name) for name in CLEAN_TABLES]
+    clean += [partial(start_rule_log, spark, layout, name, run_id) for name in RULED_TABLES]
+    with ThreadPoolExecutor(max_workers=len(clean)) as pool:
+        for starts in (clean, [partial(start_fact_table, spark, layout), partial(start_predictions_table, spark, layout)]):
+            list(pool.map(lambda start: start().awaitTermination(), starts))
 
 
 def continuous_refresh(
