@@ -41,14 +41,6 @@ def identifier(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
-def _told_apart(chunks: DataFrame) -> DataFrame:
-    """Of distinct chunks that share a hash, all but the first, with their ``number`` there: 1, 2, ..."""
-    distinct = chunks.select("hash", "chunk").distinct()
-    shared = distinct.groupBy("hash").agg(F.count("*").alias("texts")).filter("texts > 1").select("hash")
-    order = Window.partitionBy("hash").orderBy("chunk")
-    return distinct.join(shared, "hash").withColumn("number", F.row_number().over(order) - 1).filter("number > 0")
-
-
 def recipes(docs: DataFrame, fingerprint: Callable[[Column], Column] = identifier) -> DataFrame:
     """``row``, ``doc_id``, ``sha256`` and the recipe of every text: ``hashes`` and ``numbers``.
 
@@ -60,13 +52,17 @@ def recipes(docs: DataFrame, fingerprint: Callable[[Column], Column] = identifie
     cut = stored(cut.withColumn("hashes", F.transform("chunks", fingerprint)), "recipe-chunks")
 
     pairs = F.arrays_zip("hashes", "chunks")
-    extra = stored(_told_apart(cut.select(F.inline(pairs)).toDF("hash", "chunk")), "recipe-collisions")
-    doubtful = cut.select("row", F.posexplode(pairs).alias("place", "one")).select("row", "place", F.col("one.hashes").alias("hash"), F.col("one.chunks").alias("chunk"))
-    whole = cut.select("row", "doc_id", "sha256", "hashes")
-    if extra.isEmpty():
-        return whole.withColumn("numbers", F.array().cast("array<struct<place:int,number:int>>"))
-    numbers = doubtful.join(extra, ["hash", "chunk"]).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "number"))).alias("numbers"))
-    return whole.join(numbers, "row", "left").withColumn("numbers", F.coalesce("numbers", F.array().cast("array<struct<place:int,number:int>>")))
+    distinct = cut.select(F.inline(pairs)).toDF("hash", "chunk").distinct()
+    shared = stored(distinct.groupBy("hash").agg(F.count("*").alias("texts")).filter("texts > 1").select("hash"), "recipe-collisions")
+    whole, none = cut.select("row", "doc_id", "sha256", "hashes"), F.array().cast("array<struct<place:int,number:int>>")
+    if shared.isEmpty():
+        return whole.withColumn("numbers", none)
+    placed = cut.select("row", F.posexplode(pairs).alias("place", "one")).select("row", "place", F.col("one.hashes").alias("hash"), F.col("one.chunks").alias("chunk"))
+    doubtful = placed.join(shared, "hash")
+    order = Window.partitionBy("hash").orderBy("chunk")
+    numbered = doubtful.select("hash", "chunk").distinct().withColumn("number", F.row_number().over(order))
+    numbers = doubtful.join(numbered, ["hash", "chunk"]).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "number"))).alias("numbers"))
+    return whole.join(numbers, "row", "left").withColumn("numbers", F.coalesce("numbers", none))
 
 
 def equal_texts(docs: DataFrame, fingerprint: Callable[[Column], Column] = identifier) -> DataFrame:
