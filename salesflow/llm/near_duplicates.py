@@ -12,7 +12,9 @@ large buckets those that share one of their rarest runs, as similar texts must.
 No bucket is gathered into one task.
 
 A text without words, null included, is a class of its own.  Repeated rows are
-exact copies.  Other columns are ignored.
+exact copies.  Ids must be unique otherwise and not null: where they are not,
+give rows keys of their own first.  Other columns are ignored; an empty table
+gives no classes.
 """
 
 from __future__ import annotations
@@ -26,12 +28,14 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.bagminhash import SIZE, mix, numbered, shingles, signatures
 from salesflow.llm.common import stored
-from salesflow.llm.components import components
+from salesflow.operators.graph import components
 
 SIMILARITY = 0.8
 BAND = 5
 #: Texts of a bucket up to which all pairs of different classes are compared.
 SMALL = 32
+#: Bits of a hash that choose one of the counters by which items are ranked.
+SLOT_BITS = 17
 
 
 def _fold(registers: np.ndarray) -> np.ndarray:
@@ -85,21 +89,51 @@ def _pairs(found: DataFrame, similarity: float) -> DataFrame:
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _slots(items: np.ndarray) -> np.ndarray:
+    return (items.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many items of a task fall into each counter."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        for bag in batch["bag"]:
+            np.add.at(counts, _slots(bag), 1)
+    slot = np.flatnonzero(counts)
+    yield pd.DataFrame({"slot": slot, "texts": counts[slot]})
+
+
+def rarest(counts: np.ndarray, similarity: float):
+    """Maps bags to the items among which similar texts share one, with their places."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for id_, bag in zip(batch["id"], batch["bag"]):
+                texts = counts[_slots(bag)]
+                early = np.lexsort((bag, texts))[: int((1 - similarity) * len(bag) + 1e-6) + 1]
+                place = np.flatnonzero(texts[early] > 1)  # what no other text has needs no row
+                found.append((np.full(len(place), id_), np.full(len(place), len(bag)), bag[early[place]], place))
+            if found:
+                yield pd.DataFrame(dict(zip(("id", "n", "item", "place"), map(np.concatenate, zip(*found)))))
+
+    return run
+
+
 def _rare_items(texts: DataFrame, similarity: float) -> DataFrame:
     """``id``, ``n``, ``item`` and ``place`` of the items among which similar texts share one.
 
     All texts rank their items alike, rarest first.  A text of ``n`` items has
     ``similarity * n`` of them at least in common with a similar one, so the
-    first item in common comes early.  ``texts`` has ``id``, ``n`` and ``bag``.
+    first item in common comes early.  How rare an item is comes from a fixed
+    number of counters, each shared by all items whose hashes begin alike: that
+    changes the order, never the result.  ``texts`` has ``id`` and ``bag``.
     """
-    items = texts.select("id", F.explode("bag").alias("item"))
-    several = items.groupBy("item").agg(F.count("*").alias("texts")).filter("texts > 1")
-    ranked = items.join(several, "item").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "item"))).alias("common"))
-    # Items that no other text has come first, and need no row.
-    alone = F.col("n") - F.size("common")
-    early = F.slice("common", 1, F.greatest(F.floor((1 - similarity) * F.col("n") + 1e-6).cast("int") + 1 - alone, F.lit(0)))
-    placed = texts.drop("bag").join(ranked, "id").select("id", "n", alone.alias("alone"), F.posexplode(early).alias("at", "one"))
-    return placed.select("id", "n", "one.item", (F.col("alone") + F.col("at")).alias("place"))
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counted = texts.mapInPandas(count_slots, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts"))
+    for row in counted.collect():  # one row per counter at most
+        counts[row["slot"]] = row["texts"]
+    return texts.select("id", "bag").mapInPandas(rarest(counts, similarity), "id long, n int, item long, place int")
 
 
 def _to_rare_pivots(rare: DataFrame) -> DataFrame:
@@ -152,7 +186,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     other = small.select("bucket", *[F.col(c).alias(f"other{s}") for c, s in (("id", ""), ("n", "_n"), ("class", "_class"))])
     more = small.join(other, "bucket").filter("class < other_class").select("id", "n", "other", "other_n")
     large = open_.filter(F.col("size") > SMALL).select("id", "n", "class").distinct()
-    rare = stored(_rare_items(large.drop("class").join(bags, "id"), similarity).join(large.select("id", "class"), "id"), "near-rare")
+    rare = stored(_rare_items(bags.join(large, "id", "left_semi"), similarity).join(large.select("id", "class"), "id"), "near-rare")
     more = _pairs(more.unionByName(_to_rare_pivots(rare)), similarity).join(tried, ["a", "b"], "left_anti")
     links = stored(links.unionByName(_checked(more, bags, similarity)), "near-links")
     if not rare.isEmpty():

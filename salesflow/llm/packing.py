@@ -30,8 +30,8 @@ LENGTH, END_ID = 2048, 1
 STEP = 8
 #: How the vocabulary splits texts before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct parts of texts that a task remembers the ids of, and pieces ranked in one task.
-REMEMBERED, RANKED = 2_000_000, 50_000
+#: Distinct parts of texts that a worker remembers the ids of (about 50 MB), and pieces ranked in one task.
+REMEMBERED, RANKED = 250_000, 50_000
 #: Texts that are split and encoded in one go.
 TOGETHER = 200
 
@@ -46,10 +46,18 @@ def encoder(vocabulary: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
-    split = regex.compile(SPLIT).findall
+    words = regex.compile(SPLIT).findall
+    # The vocabulary's own control tokens are found first; what lies between them is split by itself.
+    control = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    around = regex.compile("|".join(f"({regex.escape(token)})" for token in sorted(control, key=len, reverse=True)) or r"(?!)").split
     known: dict[str, bytes] = {}
 
+    def split(text: str) -> list[str]:
+        if not any(token in text for token in control):
+            return words(text)
+        pieces = [piece for piece in around(text) if piece]
+        return [part for piece in pieces for part in ([piece] if piece in control else words(piece))]
+
     def encode(texts: list[str]) -> list[bytes]:
         parts = [split(text) for text in texts]
         distinct = set().union(*parts)

@@ -77,6 +77,7 @@ def stretches(length: int):
                     found.append(part | {"row": np.full(len(part["start"]), row)})
             if found:
                 yield pd.DataFrame({n: np.concatenate([x[n] for x in found]) for n in names})
+        Spans.release()
 
     return run
 
@@ -149,6 +150,7 @@ def search(length: int, buckets: int):
                 grown += size
         if rows or group:
             yield _search_shard(rows + group, length, buckets)
+        Spans.release()
 
     return run
 
@@ -216,8 +218,8 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``removed``, the repeated byte ranges, and ``kept``, the bytes that are left."""
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    # The hash tells apart rows that share an id; equal rows have equal ranges.
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "text")).withColumn("raw", raw)
+    # Rows may share an id or have none, so they get keys of their own, stored first.
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "repeats-rows").withColumn("raw", raw)
     ranges = repeated_ranges(rows, length)
     cut = rows.join(ranges.withColumnRenamed("removed", "_removed"), "row", "left")
     removed = F.coalesce("_removed", F.array().cast("array<struct<start:int,end:int>>"))

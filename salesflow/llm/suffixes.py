@@ -117,6 +117,11 @@ class Spans:
                     factors[0] = 1
                     table[i] = np.multiply.accumulate(factors)
 
+    @classmethod
+    def release(cls) -> None:
+        """Forget the tables of powers, which grow with the longest text; the next text makes them anew."""
+        cls._powers, cls._inverses = ([np.ones(1, np.uint64), np.ones(1, np.uint64)] for _ in range(2))
+
     def __init__(self, text: np.ndarray) -> None:
         n = max(len(text) - 7, 0)
         self._grow(n + 1)

@@ -1,10 +1,10 @@
 """URL filters whose decisions reach every alias of an address.
 
 Rules name a host and a path, like ``example.com/de/``.  Pages are linked to
-the addresses that their redirects and canonical links name, and to their own
-plain address.  A page that no rule fits takes the decision of the pages it is
-connected with: allowed if a rule allows any of them, else blocked if a rule
-blocks any, else allowed.
+the addresses that their redirects and canonical links name, whether or not the
+table has a page there.  A page that no rule fits takes the decision of the
+addresses it is connected with: allowed if a rule allows any of them, else
+blocked if a rule blocks any, else allowed.
 
 A url that is null or has no ``://`` has an empty host and path, fits no rule,
 and has no aliases; such pages are allowed.  Repeated rows get equal verdicts.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.common import stored
-from salesflow.llm.components import components
+from salesflow.operators.graph import components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -82,10 +82,10 @@ def resolved(target: Column, page: Column) -> Column:
 
 
 def plain_address(url: Column) -> Column:
-    """The address without scheme, ``www.`` or ``m.``, dot segments, query, fragment, ``.html`` and last slash; null without a host."""
-    host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    path = F.regexp_replace(without_dots(path_of(url)), r"(\.html?|/)$", "")
-    return F.when(host != "", F.concat(F.lit("//"), host, path))
+    """Host, path and query of a url, without dot segments; null without a host."""
+    query = F.regexp_extract(url, r"(?s)^[^#]*?(\?[^#]*)", 1)
+    path = without_dots(path_of(url))
+    return F.when(host_of(url) != "", F.concat(F.lit("//"), host_of(url), F.when(path == "", "/").otherwise(path), query))
 
 
 def named_targets(html: Column) -> Column:
@@ -94,18 +94,18 @@ def named_targets(html: Column) -> Column:
     refreshes = F.filter(
         F.regexp_extract_all(html, F.lit(r"(?i)<meta\b[^>]*>"), F.lit(0)), lambda t: t.rlike(r"(?i)http-equiv\s*=\s*[\"']?refresh\b")
     )
-    return F.concat(
+    found = F.concat(
         F.transform(links, lambda t: F.regexp_extract(t, r"(?i)href\s*=\s*[\"']?([^\"'\s>]+)", 1)),
         F.transform(refreshes, lambda t: F.regexp_extract(t, r"(?i)url\s*=\s*[\"']?([^\"'\s>]+)", 1)),
     )
+    return F.transform(found, lambda t: F.replace(t, F.lit("&amp;"), F.lit("&")))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between urls and the plain addresses they stand for or name."""
+    """Links ``a``, ``b`` between the addresses of pages and those that they name."""
     targets = F.coalesce(named_targets(F.col("html")), F.array().cast("array<string>"))
-    named = F.transform(targets, lambda t: plain_address(resolved(t, F.col("url"))))
-    addresses = F.array_append(named, plain_address(F.col("url")))
-    return pages.select(F.col("url").alias("a"), F.explode(addresses).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
+    named = pages.select("url", F.explode(targets).alias("target"))
+    return named.select(plain_address(F.col("url")).alias("a"), plain_address(resolved(F.col("target"), F.col("url"))).alias("b"))
 
 
 def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, redirects: DataFrame | None = None) -> DataFrame:
@@ -115,22 +115,16 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, redirects: DataFram
     """
     links = alias_links(pages)
     if redirects is not None:
-        links = links.unionByName(redirects.select("a", plain_address(resolved(F.col("b"), F.col("a"))).alias("b")))
-    judged = stored(
-        pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-        .withColumn("own", matching_rule(F.col("host"), F.col("path"), rules)),
-        "url-rules",
-    )
-    member = components(links).withColumnRenamed("node", "url")
-    placed = judged.join(member, "url", "left")
-    groups = (
-        placed.filter("own IS NOT NULL AND component IS NOT NULL")
-        .groupBy("component")
-        .agg(F.min("own.verdict").alias("inherited"))  # "allow" comes before "block"
-    )
-    open_ = placed.filter("own IS NULL").join(groups, "component", "left")
-    settled = placed.filter("own IS NOT NULL").withColumn("inherited", F.lit(None).cast("string"))
-    return open_.unionByName(settled).select(
+        links = links.unionByName(redirects.select(plain_address(F.col("a")).alias("a"), plain_address(resolved(F.col("b"), F.col("a"))).alias("b")))
+    member = stored(components(links), "url-aliases")
+    full = F.concat(F.lit("x:"), F.col("node"))
+    verdict = matching_rule(host_of(full), path_of(full), rules)["verdict"]
+    groups = member.groupBy("component").agg(F.min(verdict).alias("inherited"))  # "allow" comes before "block"
+    aliases = member.join(groups.filter("inherited IS NOT NULL"), "component").withColumnRenamed("node", "address")
+    judged = pages.select(
+        "page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), plain_address(F.col("url")).alias("address"),
+    ).withColumn("own", matching_rule(F.col("host"), F.col("path"), rules))
+    return judged.join(aliases, "address", "left").select(
         "page_id", "host", "path", F.col("own.rule").alias("rule"),
         F.coalesce("own.verdict", "inherited", F.lit("allow")).alias("verdict"),
         "component",

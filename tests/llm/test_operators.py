@@ -1,16 +1,19 @@
 """The training-data operators against plain versions of the same rules, on small made-up rows."""
 
 import hashlib
+import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from salesflow.llm import chat, mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, urls, warc
 from salesflow.llm.bagminhash import signatures
-from salesflow.llm.components import components
+from salesflow.operators.graph import components
 from salesflow.llm.suffixes import common_prefixes, suffix_array
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "so", "ta") for b in ("b", "dor", "fin", "gal", "hem", "x")]
@@ -125,8 +128,8 @@ def test_relative_targets_reach_the_page_they_name(spark):
     refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
     here = "https://a.example.com/x/y/page?q=1"
     targets = {
-        "//other.org/fr/1": "//other.org/fr/1", "next.html?u=http://b.org/": "//a.example.com/x/y/next", "../up": "//a.example.com/x/up",
-        "../../../top/./z/..": "//a.example.com/top", "?id=1": "//a.example.com/x/y/page", "/root": "//a.example.com/root", "http://c.org/d/../e": "//c.org/e",
+        "//other.org/fr/1": "//other.org/fr/1", "next.html?u=http://b.org/": "//a.example.com/x/y/next.html?u=http://b.org/", "../up": "//a.example.com/x/up",
+        "../../../top/./z/..": "//a.example.com/top/", "?id=1": "//a.example.com/x/y/page?id=1", "/root": "//a.example.com/root", "http://c.org/d/../e": "//c.org/e",
     }
     pages = spark.createDataFrame([(here, form(t), t) for t in targets for form in (link, refresh)], "url string, html string, target string")
     for row in pages.select("target", urls.plain_address(urls.resolved(urls.named_targets(F.col("html"))[0], F.col("url"))).alias("found")).collect():
@@ -136,6 +139,18 @@ def test_relative_targets_reach_the_page_they_name(spark):
     assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
 
 
+def test_aliases_follow_links_alone(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    rows = [
+        (1, "http://a.info/show?id=1&x=2", link("http://gone.net/never-crawled")), (2, "http://a.info/show?id=2", ""), (3, "http://a.info/show/", None),
+        (4, "http://b.info/", link("http://a.info/show?id=1&amp;x=2#top")), (5, "http://c.info", link("http://b.info/")), (6, "http://www.b.info/", ""), (6, None, link("/x")),
+    ]
+    judged = urls.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), redirects=spark.createDataFrame([("http://d.info/", "http://x.org/fr/"), ("http://c.info", "http://d.info")], "a string, b string"))
+    assert {r["page_id"]: r["verdict"] for r in judged.filter("page_id < 4 OR page_id = 6").collect()} == {1: "allow", 2: "allow", 3: "allow", 6: "allow"}
+    judged = urls.judge(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert sorted((r["page_id"], r["verdict"]) for r in judged.collect()) == [(1, "block"), (2, "allow"), (3, "allow"), (4, "block"), (5, "block"), (6, "allow"), (6, "allow")]
+
+
 def test_archive_round_trip(spark):
     page = "é" * 700
     rows = [(1, "http://a.org/x", page), (2, "http://b.org/?y", page), (3, None, None), (4, "http://a.org/x", "short"), (5, "http://c.org", "short")]
@@ -159,6 +174,26 @@ def test_packing_covers_every_id(docs):
     assert len(pieces) == docs.count()
 
 
+def test_packed_ids_are_those_of_the_tokenizer(spark):
+    # Made up for the test: texts that hold the vocabulary's own control token.
+    texts = ["one.<|endoftext|>two  <|endoftext|>\n", "<|endoftext|>", "<|endoftext|", " a  b\n\n c's 12é<|endoftext|><|endoftext|> x", "", None, prose(4, 700)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+    rows = packing.packed_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length=256).collect()
+    for row in rows:
+        piece = ids[row["doc_id"]][row["start"]:row["start"] + row["length"]]
+        assert row["ids_crc32"] == zlib.crc32(np.array(piece, "<u4").tobytes()) and row["doc_tokens"] == len(ids[row["doc_id"]])
+    assert sum(r["length"] for r in rows) == sum(map(len, ids.values()))
+
+
+def test_many_equal_rows_without_ids(spark):
+    same, own = prose(31, 110), prose(32, 110)
+    rows = [(None, same)] * 4000 + [(None, own), (5, f"{own} {same[:100]}"), (5, "short")]
+    cut = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    kept = Counter(bytes(r["kept"]).decode() for r in cut.collect())
+    assert kept == {"": 4001, f" {same[:100]}": 1, "short": 1}
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)

@@ -20,3 +20,20 @@ def test_mix_takes_every_row_by_itself(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     taken = Counter(r["text"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
     assert set(taken) == {text for _, text, _ in rows} and max(taken.values()) <= 2
+
+
+def test_extra_columns_and_empty_tables_pass_every_stage(spark):
+    names = ["row", "raw", "rate", "seed", "target", "source_size", "measured", "row_key", "copies", "copy", "removed", "kept", "size", "id", "n_chars"]
+    rows = [(i, prose(40 + i, 200), "a", *[f"{name}{i}" for name in names[:-1]], None) for i in range(6)] + [(7, None, None, *names[:-1], 5), (8, "", "a", *names[:-1], 5)]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names[:-1]) + ", n_chars long"
+    for docs in (spark.createDataFrame(rows, schema), spark.createDataFrame([], schema)):
+        empty = docs.isEmpty()
+        for name, stage in corpus_pipeline.STAGES:
+            out = stage(spark, docs, "")
+            if name == "packing":
+                assert {r["doc_id"] for r in out.collect()} == {r["doc_id"] for r in docs.collect()}
+                break
+            assert out.columns == docs.columns
+            docs = out.cache()
+            assert all(r[n] == f"{n}{r['doc_id']}" for r in docs.collect() for n in names[:-1])
+        assert docs.isEmpty() == empty
