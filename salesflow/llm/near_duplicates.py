@@ -34,8 +34,8 @@ SIMILARITY = 0.8
 BAND = 5
 #: Texts of a bucket up to which all pairs of different classes are compared.
 SMALL = 32
-#: Bits of a hash that choose one of the counters by which items are ranked.
-SLOT_BITS = 17
+#: Bits of a hash that choose one of the counters by which items are ranked, and bits within a block of counters.
+SLOT_BITS, BLOCK_BITS = 20, 16
 
 
 def _fold(registers: np.ndarray) -> np.ndarray:
@@ -94,13 +94,26 @@ def _slots(items: np.ndarray) -> np.ndarray:
 
 
 def count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many items of a task fall into each counter."""
+    """How many items of a task fall into each counter: the counters in use, packed by block."""
     counts = np.zeros(1 << SLOT_BITS, np.int64)
     for batch in batches:
         for bag in batch["bag"]:
             np.add.at(counts, _slots(bag), 1)
-    slot = np.flatnonzero(counts)
-    yield pd.DataFrame({"slot": slot, "texts": counts[slot]})
+    used = np.flatnonzero(counts)
+    if len(used):
+        block = used >> BLOCK_BITS
+        cuts = np.flatnonzero(np.diff(block, prepend=-1))
+        pairs = np.split(np.stack([used & ((1 << BLOCK_BITS) - 1), counts[used]], 1), cuts[1:])
+        yield pd.DataFrame({"block": block[cuts], "counts": [part.tobytes() for part in pairs]})
+
+
+def add_slots(parts: pd.DataFrame) -> pd.DataFrame:
+    """One block of counters, summed over the tasks."""
+    counts = np.zeros(1 << BLOCK_BITS, np.int64)
+    for part in parts["counts"]:
+        slot, texts = np.frombuffer(part, np.int64).reshape(-1, 2).T
+        counts[slot] += texts
+    return pd.DataFrame({"block": [parts["block"].iloc[0]], "counts": [counts.tobytes()]})
 
 
 def rarest(counts: np.ndarray, similarity: float):
@@ -129,17 +142,20 @@ def _rare_items(texts: DataFrame, similarity: float) -> DataFrame:
     number of counters, each shared by all items whose hashes begin alike: that
     changes the order, never the result.  ``texts`` has ``id`` and ``bag``.
     """
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    counted = texts.mapInPandas(count_slots, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts"))
-    for row in counted.collect():  # one row per counter at most
-        counts[row["slot"]] = row["texts"]
+    counts = np.zeros((1 << SLOT_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.int64)
+    schema = "block long, counts binary"
+    for row in texts.mapInPandas(count_slots, schema).groupBy("block").applyInPandas(add_slots, schema).collect():
+        counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
+    counts = counts.ravel()
     return texts.select("id", "bag").mapInPandas(rarest(counts, similarity), "id long, n int, item long, place int")
 
 
 def _to_rare_pivots(rare: DataFrame) -> DataFrame:
     """Each text with two that hashes pick among those that share a rare item, if their classes differ."""
     pick = F.struct(F.xxhash64("item", "id").alias("h"), F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("class").alias("other_class"))
-    pivots = rare.groupBy("item").agg(F.array(F.min(pick), F.max(pick)).alias("pivots"))
+    # An item that one class alone has needs no comparison.
+    pivots = rare.groupBy("item").agg(F.array(F.min(pick), F.max(pick)).alias("pivots"), F.min("class").alias("low"), F.max("class").alias("high"))
+    pivots = pivots.filter("low <> high").drop("low", "high")
     return rare.join(pivots, "item").select("id", "n", "class", F.inline("pivots")).filter("class <> other_class").select("id", "n", "other", "other_n")
 
 
