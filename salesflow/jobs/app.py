@@ -5,13 +5,17 @@ from __future__ import annotations
 from salesflow.jobs import common
 from salesflow.session import new_run_dir
 from salesflow.sources import app_orders
+from salesflow.sources.keyed import merge_keyed, read_keyed
 from salesflow.sources.schemas import APP_ORDER_COLUMNS
 from salesflow.sources.tables import append_by_name, completed_batch_ids, table_exists
 from salesflow.streaming.refresh import read_table
 
 
 def conform_app_order_requests(spark, data_dir):
-    return app_orders.conform_requests(common.load(spark, data_dir, "app_order_requests"))
+    """Submissions in the stored schema; the number of rejected ones is written beside them."""
+    run, requests = new_run_dir(spark, "conform_app_order_requests"), common.load(spark, data_dir, "app_order_requests")
+    app_orders.rejected_requests(requests).write.parquet(f"{run}/rejected")
+    return _store(spark, app_orders.conform_requests(requests), f"{run}/conformed")
 
 
 def _store(spark, df, path):
@@ -21,22 +25,28 @@ def _store(spark, df, path):
 
 
 def capture_app_orders(spark, data_dir):
-    """Insert conformed submissions into the stored orders, twice: the replay adds nothing."""
-    run = new_run_dir(spark, "capture_app_orders")
-    stored = common.load(spark, data_dir, "app_orders")
+    """Insert conformed submissions into the stored orders, twice: the replay adds nothing.
+
+    Each insert rewrites only the parts of the stored table that its order ids fall in.
+    """
+    table = f"{new_run_dir(spark, 'capture_app_orders')}/app_orders"
+    merge_keyed(common.load(spark, data_dir, "app_orders").select(*APP_ORDER_COLUMNS), table, "order_id", 0, lambda _, rows: rows)
     incoming = app_orders.conform_requests(common.load(spark, data_dir, "app_order_requests"))
-    first = _store(spark, app_orders.capture(stored, incoming), f"{run}/app_orders_v1")
-    return _store(spark, app_orders.capture(first, incoming), f"{run}/app_orders_v2")
+    for version in (1, 2):
+        merge_keyed(incoming, table, "order_id", version, app_orders.capture)
+    return read_keyed(spark, table).select(*APP_ORDER_COLUMNS)
 
 
 def sync_app_orders(spark, data_dir):
     """Copy the operational orders into a lake table; a second sync adds nothing.
 
-    Each sync appends its new rows as one batch, published all at once.
+    The source is read in parallel ranges of its key.  Each sync appends its new
+    rows as one batch, published all at once.
     """
     run = new_run_dir(spark, "sync_app_orders")
     target = f"{run}/lake_app_orders"
-    source = common.load(spark, data_dir, "app_orders")
+    table = common.load(spark, data_dir, "app_orders")
+    source = app_orders.read_in_ranges(table, "order_id", app_orders.key_ranges(table, "order_id", spark.sparkContext.defaultParallelism))
     for _ in range(2):
         current = spark.read.parquet(target) if table_exists(spark, target) else None
         sync_id = max(completed_batch_ids(spark, target), default=0) + 1

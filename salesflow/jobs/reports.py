@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from salesflow.jobs import common
 from salesflow.operators.quality import expectation_counts
 from salesflow.plans import cleaning, identities, reports
+from salesflow.session import new_run_dir
+from salesflow.sources.keyed import merge_keyed, read_keyed
+from salesflow.sources.schemas import BATCH_COLUMN, RAW_ORDER_COLUMNS
+from salesflow.sources.tables import number_runs
 
 
 def item_name_repairs(spark, data_dir):
@@ -96,27 +102,16 @@ def expectation_report(spark, data_dir):
     return customers.unionByName(products).unionByName(orders)
 
 
-def upsert_order_line_versions(spark, data_dir):
-    """Merge raw lines into the current-version table in two increments of load runs, then replay the last.
+def upsert_order_line_versions(spark, data_dir, increments: int = 4):
+    """Merge raw lines into the current-version table as their load runs arrive, then replay the last increment.
 
-    Each merge writes a new version of the table; the replay must leave it unchanged.
+    Every merge rewrites only the parts of the table that its order ids fall in.
     """
-    from pyspark.sql import functions as F
-
-    from salesflow.session import new_run_dir
-    from salesflow.sources.schemas import BATCH_COLUMN, RAW_ORDER_COLUMNS
-    from salesflow.sources.tables import number_runs
-
-    run = new_run_dir(spark, "upsert_order_line_versions")
-    raw = number_runs(common.raw_orders(spark, data_dir), "RegisterDate")
+    table = f"{new_run_dir(spark, 'upsert_order_line_versions')}/current_lines"
+    raw = number_runs(common.raw_orders(spark, data_dir), "RegisterDate").filter(F.col("order").isNotNull())
     last = raw.agg(F.max(BATCH_COLUMN)).first()[0] or 0
-    cut = last // 2
-    increments = [raw.filter(F.col(BATCH_COLUMN) <= cut), raw.filter(F.col(BATCH_COLUMN) > cut)]
-    increments.append(increments[-1])
-    current = None
-    for i, inc in enumerate(increments):
-        merged = reports.merge_versions(current, inc.select(*[F.col(f"`{c}`") for c in RAW_ORDER_COLUMNS]))
-        path = f"{run}/current_v{i + 1}"
-        merged.write.parquet(path)
-        current = spark.read.parquet(path)
-    return current
+    bounds = [last * i // increments for i in range(increments + 1)]
+    steps = [(F.col(BATCH_COLUMN) > low) & (F.col(BATCH_COLUMN) <= high) for low, high in zip(bounds, bounds[1:])]
+    for version, runs in enumerate(steps + steps[-1:]):
+        merge_keyed(raw.filter(runs).drop(BATCH_COLUMN), table, "order", version, reports.merge_versions)
+    return read_keyed(spark, table).select(*[F.col(f"`{c}`") for c in RAW_ORDER_COLUMNS])

@@ -7,6 +7,8 @@ wins, and replaying the same submissions adds nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,10 @@ def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: str = "order_i
     return new.select(*APP_ORDER_COLUMNS)
 
 
-def capture(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def capture(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """The stored table after capturing ``incoming``: stored rows unchanged plus new keys."""
+    if stored is None:
+        return first_per_key(incoming, "order_id", "request_id").select(*APP_ORDER_COLUMNS)
     return stored.select(*APP_ORDER_COLUMNS).unionByName(insert_if_absent(stored, incoming))
 
 
@@ -101,31 +105,38 @@ def capture_report(stored: DataFrame, requests: DataFrame) -> DataFrame:
     return every.join(counts, "batch_id", "left").fillna(0).orderBy("batch_id")
 
 
-def read_operational_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    key: str,
-    key_ranges: list[tuple[str | None, str | None]],
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Read an operational database table over JDBC in parallel key ranges.
+def key_ranges(keys: DataFrame, key: str, ranges: int, sample: int = 20_000) -> list[tuple[str | None, str | None]]:
+    """About equally filled ranges ``(low, high)`` of a text key, which tile all keys: low <= key < high.
 
-    Each ``(low, high)`` pair becomes one partition's ``WHERE`` clause
-    (``low <= key < high``; an open end is unbounded), so text keys split as
-    well as numeric ones.  Every row falls in exactly one range when the
-    ranges tile the key space.
+    The bounds are quantiles of a random sample of at most about ``sample`` keys,
+    so they fit keys of any form.  The first range has no lower end and the last
+    no upper one; few distinct keys make fewer ranges.
     """
-    def clause(lo, hi):
-        parts = []
-        if lo is not None:
-            parts.append(f"{key} >= '{lo}'")
-        if hi is not None:
-            parts.append(f"{key} < '{hi}'")
-        return " AND ".join(parts) or "1 = 1"
-
-    predicates = [clause(lo, hi) for lo, hi in key_ranges]
-    return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
+    present = keys.select(key).filter(F.col(key).isNotNull())
+    share = min(1.0, sample / max(present.count(), 1))
+    drawn = sorted(r[0] for r in (present if share == 1.0 else present.sample(share, seed=1)).collect())
+    bounds = sorted({drawn[len(drawn) * i // ranges] for i in range(1, ranges)} - set(drawn[:1])) if drawn else []
+    return list(zip([None, *bounds], [*bounds, None]))
+
+
+def in_range(key: str, low: str | None, high: str | None) -> str:
+    """The SQL condition of one key range; rows without a key belong to the first."""
+    quoted = lambda value: "'" + value.replace("'", "''") + "'"
+    parts = ([f"{key} >= {quoted(low)}"] if low is not None else []) + ([f"{key} < {quoted(high)}"] if high is not None else [])
+    condition = " AND ".join(parts) or "1 = 1"
+    return condition if low is not None else f"({condition} OR {key} IS NULL)"
+
+
+def read_in_ranges(table: DataFrame, key: str, ranges: list[tuple[str | None, str | None]]) -> DataFrame:
+    """A stored table read range by range, each with its own filter that reaches the scan."""
+    return reduce(DataFrame.unionByName, [table.filter(in_range(key, low, high)) for low, high in ranges])
+
+
+def read_operational_table(
+    spark: SparkSession, url: str, table: str, key: str, ranges: list[tuple[str | None, str | None]], properties: dict[str, str] | None = None
+) -> DataFrame:
+    """The same over JDBC: one connection and one partition per key range."""
+    return spark.read.jdbc(url, table, predicates=[in_range(key, low, high) for low, high in ranges], properties=properties or {})
 
 
 def rows_to_sync(source: DataFrame, target: DataFrame | None, key: str = "order_id") -> DataFrame:

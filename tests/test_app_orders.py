@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from salesflow.jobs import common
+from salesflow.jobs import app, common, reports
 from salesflow.sources import app_orders
+from salesflow.sources.keyed import merge_keyed, read_keyed
 from salesflow.sources.schemas import APP_ORDER_COLUMNS, APP_REQUEST_SCHEMA
 
 
@@ -56,3 +57,49 @@ def test_capture_over_given_tables_keeps_keys_unique(spark, odd_dir):
     report = app_orders.capture_report(stored, common.load(spark, odd_dir, "app_order_requests"))
     totals = report.agg(F.sum("inserted")).first()[0]
     assert totals == out.count() - stored.count()
+
+
+def test_key_ranges_tile_all_keys(spark, odd_dir):
+    keys = [f"APP-{i:04}" for i in range(300)] + ["", "it's", "zz", None, None, "ñ", "APP-0007"]
+    table = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "order_id string, n int").repartition(4)
+    ranges = app_orders.key_ranges(table, "order_id", 6)
+    assert len(ranges) == 6 and ranges[0][0] is None and ranges[-1][1] is None
+    sizes = [table.filter(app_orders.in_range("order_id", low, high)).count() for low, high in ranges]
+    assert sum(sizes) == len(keys) and max(sizes) < 2 * len(keys) / 6
+    assert app_orders.read_in_ranges(table, "order_id", ranges).exceptAll(table).isEmpty()
+    assert app_orders.key_ranges(table.limit(0), "order_id", 6) == [(None, None)]
+    stored = common.load(spark, odd_dir, "app_orders").select(*APP_ORDER_COLUMNS)
+    for result in (app.sync_app_orders(spark, odd_dir),):
+        assert result.exceptAll(stored).isEmpty() and stored.exceptAll(result).isEmpty()
+
+
+def test_rejected_requests_are_counted_beside_the_result(spark, odd_dir):
+    requests = common.load(spark, odd_dir, "app_order_requests")
+    conformed = app.conform_app_order_requests(spark, odd_dir)
+    folder = conformed.inputFiles()[0].rpartition("/")[0].rpartition("/")[0]
+    rejected = spark.read.parquet(f"{folder}/rejected").first()[0]
+    assert rejected == requests.filter("order_id IS NULL").count() > 0 and conformed.count() + rejected == requests.count()
+
+
+def test_merges_rewrite_only_what_they_touch(spark, odd_dir, scratch):
+    latest = lambda stored, new: (new if stored is None else stored.unionByName(new)).groupBy("k").agg(F.max("v").alias("v"))
+    rows = spark.range(500).selectExpr("CAST(id AS STRING) AS k", "1 AS v")
+    assert len(merge_keyed(rows, f"{scratch}/t", "k", 0, latest, parts=16)) == 16
+    few = spark.createDataFrame([("7", 2), ("new", 5), ("8", 0)], "k string, v int")
+    written = merge_keyed(few, f"{scratch}/t", "k", 1, latest, parts=16)
+    assert 1 <= len(written) <= 3 and merge_keyed(few, f"{scratch}/t", "k", 1, latest, parts=16) == []
+    assert dict(read_keyed(spark, f"{scratch}/t").collect()) == {str(i): 1 for i in range(500)} | {"7": 2, "new": 5}
+    stored, incoming = common.load(spark, odd_dir, "app_orders"), app_orders.conform_requests(common.load(spark, odd_dir, "app_order_requests"))
+    plain, found = app_orders.capture(stored, incoming), app.capture_app_orders(spark, odd_dir)
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+
+
+def test_current_line_versions(spark, odd_dir):
+    found = {r["order"]: r for r in reports.upsert_order_line_versions(spark, odd_dir).collect()}
+    best = {}
+    for r in common.raw_orders(spark, odd_dir).filter("`order` IS NOT NULL").collect():
+        best.setdefault(r["order"], []).append(r)
+    assert found.keys() == best.keys()
+    for key, rows in best.items():
+        rank = lambda r: (r["UpdateDate"] or "", r["IUD"] == "U")
+        assert found[key] in [r for r in rows if rank(r) == max(map(rank, rows))]
