@@ -6,12 +6,20 @@ graph built so far propose neighbours for every vector; pruning keeps those that
 are not much nearer to another neighbour.  A search walks each shard's graph
 with a beam, and the shards' results are merged.
 
+Shards hold vectors of similar length, as one very long vector would hide the
+distances between the others.  They lie in files of the shared folder, like the
+blocks of queries; a task opens its shard once and takes the blocks through it.
+
 Vectors that are null, zero, or hold a null or non-finite component take no
-part.  Equal vectors are one node, so any number of copies costs one search.
+part, nor do rows without an id.  Equal vectors are one node, so any number of
+copies costs one search.  Repeated rows count once; an id with different vectors
+stands for each of them.  Empty tables give no rows.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
+import io
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +27,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.llm.common import stored
+from salesflow.llm.common import file_system, stored
+from salesflow.session import new_run_dir
 
 SHARD, BLOCK = 8192, 512
+#: Queries of one file, and files that a task takes through a shard.
+ASKED, FILES = 2048, 8
 #: Neighbours that pruning keeps of a node, and beams for building and for queries.
 DEGREE, BUILD_BEAM, BEAM, RELAX = 24, 32, 80, 1.2
 #: Nodes of a beam that a step follows at once.
@@ -115,20 +126,38 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM
     return graph
 
 
-def index_shard(copies: int):
-    """Builds one shard's row: distinct vectors, their smallest ids, and the graph."""
+def save(folder: str, **arrays: np.ndarray) -> str:
+    """Writes arrays to a new file; a repeated task writes another."""
+    store, path = file_system(folder)
+    store.create_dir(path)
+    name, raw = f"{uuid.uuid4().hex}.npz", io.BytesIO()
+    np.savez(raw, **arrays)
+    with store.open_output_stream(f"{path}/{name}", compression=None) as out:
+        out.write(raw.getvalue())
+    return name
+
+
+def opened(folder: str, name: str) -> dict[str, np.ndarray]:
+    store, path = file_system(folder)
+    with store.open_input_file(f"{path}/{name}") as source, np.load(io.BytesIO(source.read())) as arrays:
+        return dict(arrays)
+
+
+def index_shard(folder: str, copies: int):
+    """Writes one shard: distinct vectors, their smallest ids, and the graph."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("vec_id")
+        rows = rows.sort_values("vec_id", ignore_index=True)
         vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float32)
         distinct, place = np.unique(vectors, axis=0, return_inverse=True)
-        nth = rows.groupby(place.ravel()).cumcount().to_numpy()
+        once = ~pd.DataFrame({"id": rows["vec_id"], "place": place.ravel()}).duplicated().to_numpy()
+        who, place = rows["vec_id"].to_numpy()[once], place.ravel()[once]
+        nth = pd.Series(place).groupby(place).cumcount().to_numpy()
         ids = np.full((len(distinct), min(copies, int(nth.max()) + 1)), -1, np.int64)
-        ids[place.ravel()[nth < copies], nth[nth < copies]] = rows["vec_id"].to_numpy()[nth < copies]
-        graph = build_graph(_level(distinct))
-        return pd.DataFrame({
-            "shard": rows["shard"].iloc[:1], "size": len(distinct), "vectors": [distinct.tobytes()],
-            "ids": [ids.tobytes()], "graph": [graph.astype(np.int32).tobytes()]})
+        ids[place[nth < copies], nth[nth < copies]] = who[nth < copies]
+        there = np.arange(ids.shape[1]) < np.bincount(place)[:, None]
+        name = save(folder, vectors=distinct, ids=ids, there=there, graph=build_graph(_level(distinct)).astype(np.int32))
+        return pd.DataFrame({"shard": rows["shard"].iloc[:1], "file": [name]})
 
     return run
 
@@ -138,25 +167,45 @@ def _level(vectors: np.ndarray) -> np.ndarray:
     return np.concatenate([vectors, np.sqrt(square.max() - square)[:, None]], 1).astype(np.float32)
 
 
-def search_shards(k: int):
+def write_queries(folder: str):
+    """Writes queries in files of up to ``ASKED``."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                vectors = np.frombuffer(row.vectors, np.float32).reshape(row.size, -1)
-                ids = np.frombuffer(row.ids, np.int64).reshape(row.size, -1)
-                graph = np.frombuffer(row.graph, np.int32).reshape(row.size, -1)
-                queries = np.stack([np.asarray(q["embedding"], np.float32) for q in row.queries])
-                query_ids = np.array([q["vec_id"] for q in row.queries])
-                found = beam_search(graph, _level(vectors), np.pad(queries, ((0, 0), (0, 1))), BEAM)
-                exact = np.einsum("qd,qrd->qr", queries.astype(np.float64), vectors[found].astype(np.float64))
-                who = np.where(found[..., None] < 0, -1, ids[found]).reshape(len(queries), -1)
-                score = np.repeat(exact, ids.shape[1], 1)
-                score = np.where((who < 0) | (who == query_ids[:, None]), -np.inf, score)
-                order = np.lexsort((who, -score))[:, :k]
-                out = pd.DataFrame({
-                    "query_id": np.repeat(query_ids, order.shape[1]),
-                    "vec_id": np.take_along_axis(who, order, 1).ravel(), "score": np.take_along_axis(score, order, 1).ravel()})
-                yield out[np.isfinite(out["score"])]
+            for start in range(0, len(batch), ASKED):
+                part = batch.iloc[start:start + ASKED]
+                yield pd.DataFrame({"asked": [save(folder, ids=part["vec_id"].to_numpy(), vectors=np.stack(part["embedding"].to_numpy()))]})
+
+    return run
+
+
+def search_shards(folder: str, k: int):
+    """The ``k`` nearest of a shard to every query of a file, for rows of both names, sorted by shard."""
+
+    def search(shard: dict, level: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> pd.DataFrame:
+        vectors, ids = shard["vectors"], shard["ids"]
+        found = beam_search(shard["graph"], level, np.pad(queries, ((0, 0), (0, 1))), max(BEAM, 4 * k))
+        exact = np.einsum("qd,qrd->qr", queries.astype(np.float64), vectors[found].astype(np.float64))
+        who = ids[found].reshape(len(queries), -1)
+        there = (shard["there"][found] & (found >= 0)[..., None]).reshape(who.shape) & (who != query_ids[:, None])
+        score = np.where(there, np.repeat(exact, ids.shape[1], 1), -np.inf)
+        order = np.lexsort((who, -score))[:, :k]
+        out = pd.DataFrame({
+            "query_id": np.repeat(query_ids, order.shape[1]),
+            "vec_id": np.take_along_axis(who, order, 1).ravel(), "score": np.take_along_axis(score, order, 1).ravel()})
+        return out[np.isfinite(out["score"])]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name = shard = level = None
+        for batch in batches:
+            for file, asked in zip(batch["file"], batch["asked"]):
+                if file != name:
+                    name, shard = file, opened(folder, file)
+                    level = _level(shard["vectors"])
+                queries = opened(folder, asked)
+                for start in range(0, len(queries["ids"]), BLOCK):
+                    part = slice(start, start + BLOCK)
+                    yield search(shard, level, queries["ids"][part], queries["vectors"][part].astype(np.float32))
 
     return run
 
@@ -167,19 +216,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def sound(rows: DataFrame) -> DataFrame:
         value = F.col("embedding")
         finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return rows.select("vec_id", "embedding").filter(value.isNotNull() & finite & F.exists(value, lambda x: x != 0))
-
-    rows = sound(vectors)
-    shards = rows.count() // SHARD + 1
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+        return rows.select("vec_id", "embedding").filter(F.col("vec_id").isNotNull() & value.isNotNull() & finite & F.exists(value, lambda x: x != 0))
+
+    folder = new_run_dir(vectors.sparkSession, "neighbours")
+    # Lengths within a factor of two share shards; floats have fewer than 300 such ranges.
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    rows = sound(vectors).withColumn("span", F.coalesce(F.round(F.log2(square) / 2).cast("int"), F.lit(0)))
+    shards = {r["span"]: r["count"] // SHARD + 1 for r in rows.groupBy("span").count().collect()}
+    parts = F.create_map(*[F.lit(x) for pair in shards.items() for x in pair])[F.col("span")] if shards else F.lit(1)
+    dealt = rows.withColumn("shard", F.struct("span", F.pmod(F.xxhash64("vec_id"), parts).alias("part")))
     # A stated number of partitions keeps small shards in tasks of their own.
-    index = stored(dealt.repartition(2 * shards, "shard").groupBy("shard").applyInPandas(
-        index_shard(k + 1), "shard long, size int, vectors binary, ids binary, graph binary"), "neighbours-index")
-    asked = sound(queries)
-    blocks = asked.groupBy(F.pmod(F.xxhash64(F.lit("block"), "vec_id"), F.lit(asked.count() // BLOCK + 1)).alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    # Every block of queries searches every shard.
-    pairs = blocks.crossJoin(index).repartition(F.col("shard"), F.col("block"))
-    found = pairs.mapInPandas(search_shards(k), "query_id long, vec_id long, score double")
+    index = stored(dealt.repartition(2 * sum(shards.values()) + 1, "shard").groupBy("shard").applyInPandas(
+        index_shard(folder, k + 1), "shard struct<span: int, part: long>, file string"), "neighbours-index")
+    asked = sound(queries).distinct()
+    blocks = stored(asked.mapInPandas(write_queries(folder), "asked string"), "neighbours-queries")
+    # Every file of queries meets every shard; only their names are paired.
+    pairs = index.select("file").crossJoin(blocks.withColumn("turn", F.pmod(F.xxhash64("asked"), F.lit(blocks.count() // FILES + 1))))
+    pairs = pairs.repartition("file", "turn").sortWithinPartitions("file").select("file", "asked")
+    found = pairs.mapInPandas(search_shards(folder, k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -6,8 +6,10 @@ every index file with the first key of each block.  A lookup finds the file,
 then the block by binary search, and reads only that block and the records.
 
 A null page is an empty one; a null url has the empty key.  Captures of one url
-are all found; repeated rows are captures of their own.  An empty table writes
-no archives.  Executors reach the folder through pyarrow's file systems.
+are all found; repeated rows are captures of their own, and so are rows without
+an id.  These revisit a page with an id where one has the same payload, and are
+responses otherwise.  An empty table writes no archives.  Other columns are
+ignored.  Executors reach the folder through pyarrow's file systems.
 """
 
 from __future__ import annotations
@@ -21,17 +23,17 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from salesflow.llm.common import stored
+from salesflow.llm.common import file_system, stored
 from salesflow.session import new_run_dir
 
 #: Payloads from this size on are stored once, and captures in one block.
 SHARED_BYTES, BLOCK = 1000, 1000
-CAPTURES = "key string, page_id long, archive string, position long, length long"
+#: Ids travel as text, which keeps them whole beside missing ones.
+CAPTURES = "key string, page_id string, archive string, position long, length long"
 
 
 def sort_key(url: str | None) -> str:
@@ -43,12 +45,12 @@ def sort_key(url: str | None) -> str:
     return ",".join(reversed(rest[:cut].lower().split("."))) + ")" + rest[cut:]
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
     """One gzip member that holds a response, or a revisit of another page's response."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http + (payload if refers_to is None else b"")
     head = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id or ''}>",
         f"WARC-Target-URI: {(url or '').encode('unicode_escape').decode()}", f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}",
         "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}",
     ]
@@ -64,16 +66,12 @@ def read_record(raw: bytes) -> dict:
     body = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
     refers = fields.get("WARC-Refers-To")
     return {
-        "page_id": int(fields["WARC-Record-ID"][10:-1]), "record_type": fields["WARC-Type"],
-        "refers_to": int(refers[10:-1]) if refers else None, "digest": fields["WARC-Payload-Digest"][5:],
+        "page_id": fields["WARC-Record-ID"][10:-1] or None, "record_type": fields["WARC-Type"],
+        "refers_to": refers[10:-1] if refers else None, "digest": fields["WARC-Payload-Digest"][5:],
         "payload": None if refers else body,
     }
 
 
-def _folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri if ":" in uri.split("/")[0] else f"file://{uri}")
-
-
 def write_archives(folder: str):
     """Writes each partition to an archive of its own; a repeated task writes a new file."""
 
@@ -83,10 +81,10 @@ def write_archives(folder: str):
             found = []
             for page_id, url, html, refers_to in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"]):
                 if out is None:
-                    store, path = _folder(folder)
+                    store, path = file_system(folder)
                     store.create_dir(path)
                     out = store.open_output_stream(f"{path}/{name}", compression=None)
-                raw = record(page_id, url, (html or "").encode(), None if pd.isna(refers_to) else int(refers_to))
+                raw = record(page_id, url, (html or "").encode(), refers_to)
                 out.write(raw)
                 found.append((sort_key(url), page_id, name, at, len(raw)))
                 at += len(raw)
@@ -114,7 +112,7 @@ def write_index(folder: str):
         for batch in batches:
             for line in batch[["key", "page_id", "archive", "position", "length"]].itertuples(index=False, name=None):
                 if out is None:
-                    store, path = _folder(folder)
+                    store, path = file_system(folder)
                     store.create_dir(path)
                     out = store.open_output_stream(f"{path}/{name}", compression=None)
                 lines.append(line)
@@ -137,6 +135,22 @@ def _part(source, position: int, length: int) -> bytes:
     return source.read(length)
 
 
+def deal_keys(files):
+    """Pairs every key with the sorted index files that may hold it."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for key in batch["key"]:
+                at = bisect.bisect_left(files.value, key, key=lambda file: file[1])
+                while at < len(files.value) and files.value[at][0] <= key:
+                    found.append((key, *files.value[at][2:]))
+                    at += 1
+            yield pd.DataFrame(found, columns=["key", "file", "position", "length"])
+
+    return run
+
+
 def find_captures(folder: str):
     """Looks up sorted keys in the index files they are dealt to."""
 
@@ -146,7 +160,7 @@ def find_captures(folder: str):
             found = []
             for key, file, position, length in zip(batch["key"], batch["file"], batch["position"], batch["length"]):
                 if file != name:
-                    store, path = _folder(folder)
+                    store, path = file_system(folder)
                     name, source, block = file, store.open_input_file(f"{path}/{file}"), -1
                     directory = json.loads(zlib.decompress(_part(source, position, length)))
                     firsts = [entry[0] for entry in directory]
@@ -169,20 +183,25 @@ def read_archives(folder: str):
             found = []
             for archive, position, length in zip(batch["archive"], batch["position"], batch["length"]):
                 if archive != name:
-                    store, path = _folder(folder)
+                    store, path = file_system(folder)
                     name, source = archive, store.open_input_file(f"{path}/{archive}")
                 found.append(read_record(_part(source, position, length)))
-            yield pd.DataFrame(found, columns=["page_id", "record_type", "refers_to", "digest", "payload"]).astype({"refers_to": "Int64"})
+            yield pd.DataFrame(found, columns=["page_id", "record_type", "refers_to", "digest", "payload"])
 
     return run
 
 
-def revisits(pages: DataFrame) -> DataFrame:
-    """``page_id`` and the page it ``refers_to``, for payloads that a later page repeats."""
+def _digest() -> Column:
+    """The digest of a payload that is long enough to be shared, else null."""
     raw = F.coalesce("html", F.lit("")).cast("binary")
-    long_ = pages.filter(F.length(raw) >= SHARED_BYTES).select("page_id", F.sha1(raw).alias("digest"))
+    return F.when(F.length(raw) >= SHARED_BYTES, F.sha1(raw))
+
+
+def revisits(pages: DataFrame) -> DataFrame:
+    """``page_id`` and ``digest`` of payloads that a later page repeats, and the page that they refer to."""
+    long_ = pages.select("page_id", _digest().alias("digest")).filter("digest IS NOT NULL")
     latest = long_.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    return long_.join(latest, "digest").filter("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return long_.join(latest, "digest").filter("NOT page_id <=> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 @F.pandas_udf(StringType())
@@ -195,7 +214,10 @@ class Archive:
 
     def __init__(self, pages: DataFrame, folder: str | None = None) -> None:
         self.folder = folder or new_run_dir(pages.sparkSession, "archive")
-        rows = pages.select("page_id", "url", "html").join(revisits(pages), "page_id", "left")
+        rows, later = pages.select("page_id", "url", "html", _digest().alias("digest")).alias("rows"), revisits(pages).alias("later")
+        same = F.col("rows.page_id").eqNullSafe(F.col("later.page_id")) & (F.col("rows.digest") == F.col("later.digest"))
+        rows = rows.join(later, same, "left").select(
+            F.col("rows.page_id").cast("string").alias("page_id"), "url", "html", F.col("refers_to").cast("string").alias("refers_to"))
         captures = stored(rows.mapInPandas(write_archives(self.folder), CAPTURES), "archive-captures")
         ordered = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
         self.files = stored(ordered.mapInPandas(write_index(self.folder), "first string, last string, file string, position long, length long"), "archive-index")
@@ -203,17 +225,19 @@ class Archive:
     def lookup(self, urls: DataFrame) -> DataFrame:
         """Where the captures of all given urls (``url``) are."""
         keys = urls.select(_sort_keys("url").alias("key")).distinct()
-        # One row per index file, of which there are as many as index partitions.
-        files = F.broadcast(self.files)
-        dealt = keys.join(files, (F.col("key") >= F.col("first")) & (F.col("key") <= F.col("last")))
+        # One row per index file, of which there are as many as shuffle partitions.
+        files = self.files.orderBy("first", "last").select("first", "last", "file", "position", "length").collect()
+        shared = urls.sparkSession.sparkContext.broadcast([tuple(file) for file in files])
+        dealt = keys.mapInPandas(deal_keys(shared), "key string, file string, position long, length long")
         ordered = dealt.repartition("file").sortWithinPartitions("file", "key").select("key", "file", "position", "length")
         return ordered.mapInPandas(find_captures(self.folder), CAPTURES)
 
     def read(self, captures: DataFrame) -> DataFrame:
         """The records at the given places."""
         ordered = captures.repartitionByRange("archive", "position").sortWithinPartitions("archive", "position")
-        return ordered.mapInPandas(
-            read_archives(self.folder), "page_id long, record_type string, refers_to long, digest string, payload binary")
+        records = ordered.mapInPandas(
+            read_archives(self.folder), "page_id string, record_type string, refers_to string, digest string, payload binary")
+        return records.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
@@ -221,7 +245,9 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     archive = Archive(pages)
     records = archive.read(archive.lookup(pages.select("url")))
     records = stored(records.select(
-        "page_id", "record_type", "refers_to", F.length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("sha1")), "archive-records")
-    full = records.filter("refers_to IS NULL").select(F.col("page_id").alias("refers_to"), F.col("bytes").alias("full_bytes"), F.col("sha1").alias("full_sha1"))
-    return records.join(full, "refers_to", "left").select(
+        "page_id", "record_type", "refers_to", "digest", F.length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("sha1")), "archive-records")
+    # Rows may share an id; those with the same payload are one original.
+    full = records.filter(F.col("refers_to").isNull() & (F.col("bytes") >= SHARED_BYTES)).select(
+        F.col("page_id").alias("refers_to"), "digest", F.col("bytes").alias("full_bytes"), F.col("sha1").alias("full_sha1")).distinct()
+    return records.join(full, ["refers_to", "digest"], "left").select(
         "page_id", F.coalesce("bytes", "full_bytes").alias("payload_bytes"), F.coalesce("sha1", "full_sha1").alias("payload_digest"), "record_type", "refers_to")

@@ -160,6 +160,23 @@ def test_archive_round_trip(spark):
     assert found[3][0] == 0 and found[4][2] == found[5][2] == "response" and len(found) == 5
 
 
+def test_archive_of_unusual_rows_equals_plain_version(spark):
+    rng, big = random.Random(8), 2**60 + 1
+    payloads = [None, "", "small", *("p" * 990 + str(i) * 20 for i in range(4))]
+    rows = [(rng.choice([None, big, *range(25)]), rng.choice([None, "", "x", "http://a.org/é", "http://b.a.org/?q"]), rng.choice(payloads)) for _ in range(150)]
+    latest = {}
+    for i, _, html in rows:
+        if i is not None and len(html or "") >= 1000:
+            latest[html] = max(i, latest.get(html, i))
+    expected = Counter()
+    for i, _, html in rows:
+        raw, refers = (html or "").encode(), latest.get(html)
+        refers = None if refers == i else refers
+        expected[i, len(raw), hashlib.sha1(raw).hexdigest(), "response" if refers is None else "revisit", refers] += 1
+    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, digest string")
+    assert Counter(map(tuple, warc.archived_pages(pages.repartition(5)).collect())) == expected
+
+
 def test_packing_covers_every_id(docs):
     rows = packing.packed_pieces(docs, length=256).orderBy("sequence_id", "offset").collect()
     filled, pieces = Counter(), {}
@@ -209,6 +226,24 @@ def test_neighbours_recall(spark):
     assert hits >= 0.9 * 20 * 30 and found.groupby("query_id").size().eq(20).all()
 
 
+def test_neighbours_of_unusual_rows(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(300, 8)).astype(np.float32)
+    vectors[7] *= 1e5  # one very long vector among short ones
+    rows = [(i - 5, v.tolist(), "x") for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([*rows, *rows[:40], (None, [1.0] * 8, "x"), (900, [1.0, None] * 4, "x")], "vec_id long, embedding array<float>, shard string")
+    found = neighbours.nearest(table, table.filter("vec_id % 10 = 0"), k=100).toPandas()
+    hits = 0
+    for query, near in found.groupby("query_id"):
+        score = vectors.astype(float) @ vectors[query + 5].astype(float)
+        score[query + 5] = -np.inf
+        near = near.sort_values("rank")
+        assert near["rank"].tolist() == list(range(1, 101)) and near["vec_id"].is_unique
+        assert np.allclose(near["score"], score[near["vec_id"] + 5], rtol=1e-12)
+        hits += len(set(np.argsort(-score)[:100] - 5) & set(near["vec_id"]))
+    assert found["query_id"].nunique() == 30 and hits >= 0.97 * 100 * 30
+
+
 def test_text_scores(docs):
     rows = {r["doc_id"]: r for r in scoring.score_texts(docs, F.col("doc_id") == 2).collect()}
     raw = {i: t.lower().split() + [""] for i, t in texts_of(docs).items()}
@@ -224,3 +259,6 @@ def test_empty_tables(docs):
     for result in (repeats.remove_repeats(none), near_duplicates.near_duplicates(none), quality.ledger(none), mixing.mix(none),
                    packing.packed_pieces(none), scoring.score_texts(none, F.lit(False))):
         assert result.count() == 0
+    pages = docs.sparkSession.createDataFrame([], "page_id long, url string, html string")
+    vectors = docs.sparkSession.createDataFrame([], "vec_id long, embedding array<float>")
+    assert warc.archived_pages(pages).count() == urls.judge(pages).count() == neighbours.nearest(vectors, vectors).count() == 0
