@@ -33,6 +33,8 @@ from salesflow.session import new_run_dir
 SHARD, BLOCK = 8192, 512
 #: Queries of one file, and files that a task takes through a shard.
 ASKED, FILES = 2048, 8
+#: Tasks of a search at most; beyond that each takes several shards in turn.
+TASKS = 50_000
 #: Neighbours that pruning keeps of a node, and beams for building and for queries.
 DEGREE, BUILD_BEAM, BEAM, RELAX = 24, 32, 80, 1.2
 #: Nodes of a beam that a step follows at once.
@@ -230,9 +232,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         index_shard(folder, k + 1), "shard struct<span: int, part: long>, file string"), "neighbours-index")
     asked = sound(queries).distinct()
     blocks = stored(asked.mapInPandas(write_queries(folder), "asked string"), "neighbours-queries")
-    # Every file of queries meets every shard; only their names are paired.
-    pairs = index.select("file").crossJoin(blocks.withColumn("turn", F.pmod(F.xxhash64("asked"), F.lit(blocks.count() // FILES + 1))))
-    pairs = pairs.repartition("file", "turn").sortWithinPartitions("file").select("file", "asked")
+    # Every file of queries meets every shard; only their names are paired.  As names are
+    # small, Spark would put them all in a few tasks without a stated number of partitions.
+    turns = blocks.count() // FILES + 1
+    pairs = index.select("file").crossJoin(blocks.withColumn("turn", F.pmod(F.xxhash64("asked"), F.lit(turns))))
+    pairs = pairs.repartition(min(4 * sum(shards.values()) * turns + 1, TASKS), "file", "turn").sortWithinPartitions("file").select("file", "asked")
     found = pairs.mapInPandas(search_shards(folder, k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -246,12 +246,15 @@ def test_neighbours_of_unusual_rows(spark):
 
 def test_text_scores(docs):
     rows = {r["doc_id"]: r for r in scoring.score_texts(docs, F.col("doc_id") == 2).collect()}
-    raw = {i: t.lower().split() + [""] for i, t in texts_of(docs).items()}
+    texts = texts_of(docs)
+    raw = {i: t.lower().split() + [""] for i, t in texts.items()}
     counts = Counter(w for i, t in raw.items() if i != 2 for w in t)
     for i, words in raw.items():
         base = sum(np.log10((counts[w] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for w in words)
         assert rows[i]["base_score"] == pytest.approx(base) and rows[i]["n_known"] == sum(counts[w] > 0 for w in words)
         assert rows[i]["score"] < 0
+        size = len((texts[i]).encode())
+        assert rows[i]["bits_per_byte"] == (pytest.approx(-rows[i]["score"] * np.log2(10) / size) if size else None)
 
 
 def test_empty_tables(docs):
