@@ -13,6 +13,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesflow.llm.bagminhash import mix
 
@@ -24,10 +26,10 @@ GATES, STEPS = 64, 32
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _first_weights() -> np.ndarray:
-    """The whole word so far decides once it has been seen often; before that all contexts do."""
+def _first_weights(contexts: int = CONTEXTS) -> np.ndarray:
+    """The first context decides once it has been seen often; before that all contexts do."""
     trust = np.minimum(np.repeat(np.arange(GATES // 4), 4) / 6, 1)[:, None]
-    return 0.35 * (1 - trust) + np.array([1.0] + [0.0] * (CONTEXTS - 1)) * trust
+    return 1.4 / contexts * (1 - trust) + np.array([1.0] + [0.0] * (contexts - 1)) * trust
 
 
 @dataclass
@@ -42,8 +44,18 @@ class Mixer:
 
     @classmethod
     def of(cls, flat: np.ndarray) -> Mixer:
-        cut = GATES * CONTEXTS
-        return cls(flat[:cut].reshape(GATES, CONTEXTS).copy(), flat[cut:].reshape(256, STEPS).copy())
+        cut = len(flat) - 256 * STEPS
+        return cls(flat[:cut].reshape(GATES, -1).copy(), flat[cut:].reshape(256, STEPS).copy())
+
+    @classmethod
+    def of_contexts(cls, contexts: int) -> Mixer:
+        return cls(_first_weights(contexts))
+
+
+def averaged(cells: DataFrame) -> Mixer | None:
+    """One mixer from those that tasks learned (``cell``, ``value``, ``mass``); none if no task had anything to learn."""
+    learned = cells.groupBy("cell").agg((F.sum("value") / F.sum("mass")).alias("value")).orderBy("cell").collect()
+    return Mixer.of(np.array([row["value"] for row in learned])) if learned else None
 
 
 def _bytes(words: list[bytes]):
@@ -78,14 +90,8 @@ def _bits(words: list[bytes]):
         yield np.minimum(place, 3), before, cells * 2, (text >> (7 - k)) & 1, word
 
 
-def count_bits(words: list[bytes], counts: np.ndarray, table: np.ndarray) -> None:
-    """Adds each word, ``counts`` times, to the tables of counts."""
-    for _, _, cells, bit, word in _bits(words):
-        for c in range(CONTEXTS):
-            np.add.at(table, cells[:, c] + bit, counts[word])
-
-
-def _predict(mixer: Mixer, place, before, zeros, ones):
+def predict(mixer: Mixer, place, before, zeros, ones):
+    """Gate, inputs, step of the correction, and the chance of a 1, for counts by context."""
     seen = np.minimum(np.log2(zeros[:, 0] + ones[:, 0] + 1), 15).astype(np.int64)
     gate = seen * 4 + place
     inputs = np.log((ones + 0.3) / (zeros + 0.3))
@@ -95,25 +101,39 @@ def _predict(mixer: Mixer, place, before, zeros, ones):
     return gate, inputs, step, 1 / (1 + np.exp(-refined))
 
 
-def learn(words: list[bytes], counts: np.ndarray, table: np.ndarray, mixer: Mixer, rate: float = 0.05) -> None:
-    """One online step over some words.  What a word itself added to the tables is first taken out once."""
-    for place, before, cells, bit, word in _bits(words):
-        ones, zeros = table[cells + 1] - bit[:, None], table[cells] - (1 - bit[:, None])
-        gate, inputs, step, chance = _predict(mixer, place, before, np.maximum(zeros, 0), np.maximum(ones, 0))
-        weight = counts[word]
-        miss = weight * (bit - chance)
-        mass = np.bincount(gate, weight, GATES) + 1e-9
+def adjust(mixer: Mixer, before, guess, bit, weight: np.ndarray, rate: float) -> None:
+    """Moves weights and corrections towards the bits that came, each ``weight`` times."""
+    gate, inputs, step, chance = guess
+    if not len(gate):
+        return
+    miss = weight * (bit - chance)
+    mass = np.bincount(gate, weight, GATES) + 1e-9
+    for c in range(inputs.shape[1]):
+        mixer.weights[:, c] += rate * np.bincount(gate, miss * inputs[:, c], GATES) / mass
+    cell = before * STEPS + step
+    mass = np.bincount(cell, weight, 256 * STEPS)
+    mixer.corrections += (rate * np.bincount(cell, miss, 256 * STEPS) / (mass + weight.mean() * 20)).reshape(256, STEPS) * 4
+
+
+def count_bits(words: list[bytes], table: np.ndarray) -> None:
+    """Adds each word to the tables of counts."""
+    for _, _, cells, bit, _ in _bits(words):
         for c in range(CONTEXTS):
-            mixer.weights[:, c] += rate * np.bincount(gate, miss * inputs[:, c], GATES) / mass
-        cell = before * STEPS + step
-        mass = np.bincount(cell, weight, 256 * STEPS)
-        mixer.corrections += (rate * np.bincount(cell, miss, 256 * STEPS) / (mass + weight.mean() * 20)).reshape(256, STEPS) * 4
+            np.add.at(table, cells[:, c] + bit, 1)
+
+
+def learn(words: list[bytes], table: np.ndarray, mixer: Mixer, rate: float = 0.05) -> None:
+    """One online step over some words.  What a word itself added to the tables is first taken out."""
+    for place, before, cells, bit, _ in _bits(words):
+        ones, zeros = table[cells + 1] - bit[:, None], table[cells] - (1 - bit[:, None])
+        guess = predict(mixer, place, before, np.maximum(zeros, 0), np.maximum(ones, 0))
+        adjust(mixer, before, guess, bit, np.ones(len(bit)), rate)
 
 
 def log10_chances(words: list[bytes], table: np.ndarray, mixer: Mixer) -> np.ndarray:
     """The model's log10 probability of every word with its space."""
     out = np.zeros(len(words))
     for place, before, cells, bit, word in _bits(words):
-        *_, chance = _predict(mixer, place, before, table[cells], table[cells + 1])
+        *_, chance = predict(mixer, place, before, table[cells], table[cells + 1])
         out += np.bincount(word, np.log10(np.where(bit == 1, chance, 1 - chance)), len(words))
     return out

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesflow.llm import chat, mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, urls, warc
+from salesflow.llm import chat, following, mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, urls, warc
 from salesflow.llm.bagminhash import signatures
 from salesflow.operators.graph import components
 from salesflow.llm.suffixes import common_prefixes, suffix_array
@@ -257,6 +257,28 @@ def test_text_scores(docs):
         assert rows[i]["bits_per_byte"] == (pytest.approx(-rows[i]["score"] * np.log2(10) / size) if size else None)
 
 
+def test_word_before_tells_the_next(spark):
+    """Chances after a word sum to one, and pairs that always go together make unseen texts likelier than counts alone."""
+    rng = random.Random(3)
+    pairs = [(f"left{i}", f"right{i}") for i in range(40)]
+    texts = [" ".join(w for _ in range(60) for w in rng.choice(pairs)) for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = scoring.score_texts(table, F.col("doc_id") % 3 == 0).toPandas()
+    unseen = rows[rows["held_out"]]
+    # Half of the words follow from the one before.
+    assert (unseen["score"] > 0.65 * unseen["base_score"]).all()
+    follows = following.chances(table.select(F.col("text").cast("binary").alias("raw")), [w.encode() for p in pairs for w in p], scoring.tokens)
+    assert np.allclose(follows.sum(1, dtype=float), 1, atol=1e-4)
+    assert follows[0, 1] > 0.9 and follows[2, 3] > 0.9
+
+
+def test_new_words_are_spelled(spark):
+    """A new word of the usual letters is likelier than one of letters never seen."""
+    words = spark.createDataFrame([(w.encode(), 5) for w in WORDS] + [(b"kafin", 0), (b"qzxwv", 0)], "word binary, n long")
+    score = {bytes(r["word"]): r["score"] for r in scoring.spelled(words).collect()}
+    assert score.keys() == {b"kafin", b"qzxwv"} and 0 > score[b"kafin"] > score[b"qzxwv"] + 1
+
+
 def test_empty_tables(docs):
     none = docs.filter("false")
     for result in (repeats.remove_repeats(none), near_duplicates.near_duplicates(none), quality.ledger(none), mixing.mix(none),
