@@ -9,6 +9,9 @@ also with those behind the damage shifted by one.  Words that meet agree in thre
 quarters of their letters, so that a common beginning or ending gathers no crowd,
 and their distance is then checked.
 
+All tables here grow with the vocabulary, so every join asks for a merge: a small
+file can hold many words, and Spark would copy what becomes of them to every task.
+
 A *form* is the most frequent near word, if it is at least ``RATIO`` times as
 frequent; of equally frequent ones the first in code-point order.  Null and empty
 texts have no words; repeated rows count again; other columns are ignored; an
@@ -52,7 +55,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     grams = words.select(
         F.explode(F.concat(_without_quarter(word, size, 0), _without_quarter(word, size - 1, 1))).alias("key"), word.alias("b"), F.col("n").alias("b_n"))
     longer = F.char_length("b") > F.char_length("a")
-    met = chunks.join(grams, "key").filter((longer | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1))
+    met = chunks.join(grams.hint("merge"), "key").filter((longer | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1))
     return met.select("a", "a_n", "b", "b_n").distinct()
 
 
@@ -65,7 +68,7 @@ def roots(forms: DataFrame) -> DataFrame:
     reached = stored(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         onward = reached.select(F.col("word").alias("root"), F.col("root").alias("beyond"))
-        further = stored(reached.join(onward, "root", "left").select("word", F.coalesce("beyond", "root").alias("root"), F.col("beyond").isNotNull().alias("moved")), "spelling-roots")
+        further = stored(reached.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("beyond", "root").alias("root"), F.col("beyond").isNotNull().alias("moved")), "spelling-roots")
         reached = further.drop("moved")
         if further.filter("moved").isEmpty():
             return reached
@@ -79,8 +82,8 @@ def spelling_variants(docs: DataFrame, length: int = LENGTH, times: int = TIMES,
         pairs.select(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")))
     best = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     fits = -F.col("best.less") >= ratio * F.col("n")
-    known = stored(words.join(best, "word", "left").select(
+    known = stored(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(fits, F.col("best.near")).alias("form"), F.when(fits, -F.col("best.less")).alias("form_n")), "spelling-forms")
     ends = roots(known.filter("form IS NOT NULL"))
-    return known.join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.join(ends.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

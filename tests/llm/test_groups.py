@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import recipes, spelling, whitening
 from salesflow.llm.bidiagonal import principal_directions
+from salesflow.llm.common import stored
 from tests.llm.test_operators import prose
 
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -133,3 +134,10 @@ def test_whitening_without_variance_or_in_huge_numbers(spark):
     assert whitening.whiten(spark.createDataFrame([(1, [2.0, 3.0]), (2, [2.0, 3.0])], schema)).count() == 0
     found = whitening.whiten(spark.createDataFrame([(i, [8e6 * (-1) ** i, float(i)]) for i in range(4)], schema)).collect()
     assert len(found) == 8 and int(found[0]["deviation"]) == (4 * 8 * 10**6 * 256) ** 2 + (4 * 256 * found[0]["vec_id"] - 6 * 256) ** 2
+
+
+def test_growing_vocabulary_is_not_broadcast(spark, capsys):
+    words = stored(spark.createDataFrame([("harbour", 30), ("harbor", 2)], "word string, n long"), "words")
+    spelling.near_pairs(words).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
