@@ -35,16 +35,20 @@ def generate_order_run(spark, data_dir):
 
 
 def generator_repeatability(spark, data_dir):
-    """Two runs of one seed and stamp, the second from reshuffled tables, and how many of them hold each line."""
+    """Two runs of one seed and stamp, the second from reshuffled tables, and how many of them hold each line.
+
+    Lines are compared by the SHA-256 of all their columns, so that no whole line is moved or stored.
+    """
     common.prepare_session(spark)
     n = common.raw_orders(spark, data_dir).count()
     customers, products = common.raw_customers(spark, data_dir), common.raw_products(spark, data_dir)
-    root = new_run_dir(spark, "generator_repeatability")
-    generator.generate_orders(customers, products, n, RUN_SEED, RUN_TIME).write.parquet(f"{root}/run=1")
-    generator.generate_orders(customers.repartition(7), products.repartition(3), n, RUN_SEED, RUN_TIME).write.parquet(f"{root}/run=2")
-    columns = [F.col(f"`{c}`") for c in RAW_ORDER_COLUMNS]
-    lines = spark.read.parquet(root).groupBy(*columns).agg(F.count_distinct("run").cast("int").alias("runs"))
-    return lines.select("order", "email", "item", "runs")
+    # Divided differently, the second run shares no step of the first.
+    parts = spark.sparkContext.defaultParallelism * 3 + n // 300_000
+    runs = [
+        generator.generate_orders(customers, products, n, RUN_SEED, RUN_TIME),
+        generator.generate_orders(customers.repartition(7), products.repartition(3), n, RUN_SEED, RUN_TIME, num_partitions=parts),
+    ]
+    return generator.runs_by_line(*runs)
 
 
 def clone_customers_run(spark, data_dir, n: int = 10_000):

@@ -94,10 +94,13 @@ def generate_orders(
     def u(name: str) -> Column:
         return uniform(seed, name, "id")
 
-    base = spark.range(0, n, 1, parts).select(
-        "id",
-        u("customer").alias("__u_customer"),
-        u("product").alias("__u_product"),
+    cust = customers.select("email", "internal_customer_id")
+    prod = products.select("item", "title", "category", "c_size", "c_color", "c_fit", "c_style")
+    with_c = sample_dimension(spark.range(0, n, 1, parts), u("customer"), cust, ["internal_customer_id"], keep_index="__cidx")
+    picked = sample_dimension(with_c, u("product"), prod, ["item"])
+    # Everything else follows from the id, so the joins move little more than ids.
+    rows = picked.select(
+        "*",
         F.when(u("channel") < pools.online_share, "online").otherwise("offline").alias("channel"),
         skewed_int(u("quantity"), 3, 6).alias("qty"),
         pick_from(u("price"), list(pools.prices)).cast("decimal(12,2)").alias("unit_price"),
@@ -116,10 +119,6 @@ def generate_orders(
         ).alias("ts"),
         F.floor(u("error") * pools.error_classes).cast("int").alias("errklass"),
     )
-    cust = customers.select("email", "internal_customer_id")
-    prod = products.select("item", "title", "category", "c_size", "c_color", "c_fit", "c_style")
-    with_c = sample_dimension(base, F.col("__u_customer"), cust, ["internal_customer_id"], keep_index="__cidx")
-    rows = sample_dimension(with_c, F.col("__u_product"), prod, ["item"])
     online = F.col("channel") == "online"
     order_id = synthetic_id(stamp, F.col("id"), 9)
     amount = F.round(F.col("unit_price") * F.col("qty"), 2)
@@ -178,6 +177,19 @@ def generate_orders(
     return rows.select(*[cols[c].cast("string").alias(c) for c in RAW_ORDER_COLUMNS])
 
 
+def runs_by_line(first: DataFrame, second: DataFrame) -> DataFrame:
+    """``order``, ``email`` and ``item`` of every distinct line, and in how many of two runs it is."""
+
+    def lines(run: DataFrame, number: int) -> DataFrame:
+        # In JSON a NULL differs from every text, and no two lines look the same.
+        whole = F.to_json(F.struct(*[F.col(f"`{c}`") for c in RAW_ORDER_COLUMNS]))
+        return run.select("order", "email", "item", F.unhex(F.sha2(whole, 256)).alias("line"), F.lit(number).alias("run"))
+
+    in_run = lambda number: F.max(F.when(F.col("run") == number, 1).otherwise(0))
+    both = lines(first, 1).unionByName(lines(second, 2)).groupBy("order", "email", "item", "line")
+    return both.agg((in_run(1) + in_run(2)).alias("runs")).drop("line")
+
+
 def clone_customers(customers: DataFrame, n: int, seed: int, now: datetime) -> DataFrame:
     """``n`` new raw customers copied from random existing ones under new ids and emails."""
     spark = customers.sparkSession
