@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from salesflow.operators import profiling
+from salesflow.session import stored
 from salesflow.plans import monitoring
 
 
@@ -120,3 +121,10 @@ def test_frequent_items_exact_top_k(spark):
     assert [(r.value, r["count"]) for r in got] == expected
     assert [r.rank for r in got] == list(range(1, 11))
     assert math.isclose(got[0].share, expected[0][1] / len(vals))
+
+
+def test_counts_of_all_values_are_not_broadcast(spark, capsys):
+    rows = [("store", day, value) for day in (1, 2) for value in ("a", "b")]
+    values = stored(spark.createDataFrame(rows, "column_name string, day int, v string"), "values")
+    profiling.categorical_drift(values, ["column_name"], "day", lambda day: day - 1).explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") >= 2
