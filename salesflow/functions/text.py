@@ -4,22 +4,33 @@ Raw names arrive damaged in four ways: UTF-8 bytes read as Windows-1252
 ("mojibake"), HTML entities, U+FFFD replacement characters, and padding with
 extra white space.  These expressions repair or classify them without any
 Python UDF, so they stay inside whole-stage code generation.
+
+Most text is undamaged.  Plain searches for a few fixed strings tell so, and
+regular expressions run only on the rest.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that marks a string as probably mojibake: the Windows-1252 reading of
 # the lead bytes of common two- and three-byte UTF-8 sequences.
-MOJIBAKE_MARKER = "Ã|Â|â€|â‚"
+MOJIBAKE_MARKERS = ("Ã", "Â", "â€", "â‚")
+MOJIBAKE_MARKER = "|".join(MOJIBAKE_MARKERS)
 
 # An HTML entity made of letters, such as "&amp;" or "&aacute;".
 HTML_ENTITY = "&[a-zA-Z]+;"
 
 REPLACEMENT_CHAR = "�"
 
+# ASCII white space other than the space, and the line ends that may follow a trailing space.
+OTHER_SPACES = ("\t", "\n", "\x0b", "\f", "\r")
+LINE_ENDS = ("", "\n", "\r\n", "\r", "\u0085", "\u2028", "\u2029")
+
 # The three entities that the cleaning decodes, in the order applied.
 # "&amp;" goes first, so "&amp;aacute;" ends up as "á".
 DECODED_ENTITIES = (("&amp;", "&"), ("&aacute;", "á"), ("&eacute;", "é"))
@@ -50,8 +61,18 @@ def as_column(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def contains_any(col: Column | str, parts: tuple[str, ...]) -> Column:
+    """True where the text contains one of the parts; NULL for NULL."""
+    return reduce(or_, [as_column(col).contains(part) for part in parts])
+
+
 def has_mojibake_marker(col: Column | str) -> Column:
-    return as_column(col).rlike(MOJIBAKE_MARKER)
+    return contains_any(col, MOJIBAKE_MARKERS)
+
+
+def has_entity(col: Column | str) -> Column:
+    c = as_column(col)
+    return c.contains("&") & c.rlike(HTML_ENTITY)
 
 
 def fix_mojibake(col: Column | str, passes: int = 1) -> Column:
@@ -73,7 +94,7 @@ def _fix_one_layer(c: Column) -> Column:
     as_latin1 = F.translate(c, CP1252_CHARS, CP1252_BYTES)
     decoded = F.try_validate_utf8(F.encode(as_latin1, "ISO-8859-1").cast("string"))
     fits_one_byte = ~as_latin1.rlike("[^\\x{00}-\\x{FF}]")
-    return F.when(c.rlike(MOJIBAKE_MARKER) & fits_one_byte, F.coalesce(decoded, c)).otherwise(c)
+    return F.when(has_mojibake_marker(c) & fits_one_byte, F.coalesce(decoded, c)).otherwise(c)
 
 
 def decode_entities(col: Column | str) -> Column:
@@ -93,8 +114,16 @@ def normalize_whitespace(col: Column | str) -> Column:
 
 
 def clean_text(col: Column | str, passes: int = 1) -> Column:
-    """Full repair chain: entities, mojibake, U+FFFD removal, white space."""
-    return normalize_whitespace(strip_replacement_char(fix_mojibake(decode_entities(col), passes)))
+    """Full repair chain: entities, mojibake, U+FFFD removal, white space.
+
+    Only the last step, the slowest, looks for white space.  It can find some where
+    the given text has it, or where a removed U+FFFD stood between two spaces; read as
+    Windows-1252, however often, a U+FFFD ends in "½".
+    """
+    c = as_column(col)
+    repaired = strip_replacement_char(fix_mojibake(decode_entities(c), passes))
+    spaced = contains_any(c, (REPLACEMENT_CHAR, "½", "  ", *OTHER_SPACES)) | c.startswith(" ") | c.endswith(" ")
+    return F.when(spaced, normalize_whitespace(repaired)).otherwise(repaired)
 
 
 # Defect classes in precedence order, and the class of text with none.
@@ -107,9 +136,9 @@ def classify_text_issue(col: Column | str) -> Column:
     c = as_column(col)
     return (
         F.when(c.contains(REPLACEMENT_CHAR), "caracter_reemplazo")
-        .when(c.rlike(MOJIBAKE_MARKER), "mojibake")
-        .when(c.rlike(HTML_ENTITY), "entidad_html")
-        .when(c.rlike("^ | $|  "), "espacios")
+        .when(has_mojibake_marker(c), "mojibake")
+        .when(has_entity(c), "entidad_html")
+        .when(reduce(or_, [c.endswith(f" {end}") for end in LINE_ENDS], c.contains("  ") | c.startswith(" ")), "espacios")
         .otherwise(CLEAN_CLASS)
     )
 
@@ -122,8 +151,4 @@ def flag_text_issue(name: Column | str, category: Column | str) -> Column:
     matches and either input is NULL.
     """
     n = as_column(name)
-    return (
-        n.rlike(f"{MOJIBAKE_MARKER}|{HTML_ENTITY}|  ")
-        | n.contains(REPLACEMENT_CHAR)
-        | as_column(category).rlike(MOJIBAKE_MARKER)
-    )
+    return contains_any(n, (*MOJIBAKE_MARKERS, "  ", REPLACEMENT_CHAR)) | has_entity(n) | has_mojibake_marker(category)

@@ -109,3 +109,15 @@ def test_mojibake_round_trip(spark, text):
     assert row.d == py_mojibake(text)
     expected = text if re.search(MOJIBAKE_MARKER, row.d) else row.d
     assert row.r == expected
+
+
+def test_steps_that_find_nothing_change_nothing(spark):
+    # Damaged names made up for the test: removed characters between spaces, and line ends after a space.
+    names = ["Vela", "a \ufffd b", "Ã¡ ï¿½ b", "Ã¡ Ã¯Â¿Â½ b", "a\tb", " a", "a ", "a &amp; b", "a \n", "a \r\n", "a \u2028", "a \n\n", "a\n", "½ kg", "", None]
+    rows = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "i int, s string")
+    found = rows.select("s", clean_text("s"), clean_text("s", 2), classify_text_issue("s"), flag_text_issue("s", "s")).collect()
+    for name, once, twice, issue, flag in found:
+        # Java knows more line ends than Python.
+        assert once == py_clean(name) and issue == py_class(name and re.sub("\r\n|\u2028", "\n", name)), name
+        assert flag == (None if name is None else bool(re.search(f"{MOJIBAKE_MARKER}|&[a-zA-Z]+;|  |\ufffd", name))), name
+        assert twice is None or not re.search("^ | $|  |\t", twice), name
