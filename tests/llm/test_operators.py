@@ -5,13 +5,15 @@ import os
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesflow.llm import chat, following, mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, urls, warc
+from salesflow.llm import chat, context_mixing, following, mixing, near_duplicates, neighbours, packing, quality, repeats, scoring, urls, warc
 from salesflow.llm.bagminhash import signatures
 from salesflow.operators.graph import components
 from salesflow.llm.suffixes import common_prefixes, suffix_array
@@ -276,7 +278,29 @@ def test_new_words_are_spelled(spark):
     """A new word of the usual letters is likelier than one of letters never seen."""
     words = spark.createDataFrame([(w.encode(), 5) for w in WORDS] + [(b"kafin", 0), (b"qzxwv", 0)], "word binary, n long")
     score = {bytes(r["word"]): r["score"] for r in scoring.spelled(words).collect()}
-    assert score.keys() == {b"kafin", b"qzxwv"} and 0 > score[b"kafin"] > score[b"qzxwv"] + 1
+    assert score.keys() == {*(w.encode() for w in WORDS), b"kafin", b"qzxwv"} and 0 > score[b"kafin"] > score[b"qzxwv"] + 1
+
+
+def test_words_are_spelled_from_exact_counts(spark, monkeypatch):
+    """Beginnings counted in many stretches add up, and frequent words are likelier than rare ones and new ones."""
+    rng = random.Random(8)
+    counts = {"".join(rng.choices("abc", k=rng.randint(1, 7))).encode(): rng.choice([1, 2, 50]) for _ in range(900)}
+    counts |= {b"abcabcabca": 0, b"aabbccaabb": 0}
+    ordered = [pd.DataFrame(sorted(counts.items())[i:i + 7], columns=["word", "n"]) for i in range(0, len(counts), 7)]
+    monkeypatch.setattr(context_mixing, "STRETCH", 20)
+    monkeypatch.setattr(context_mixing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    stretches = pd.concat(context_mixing.count_beginnings(iter(ordered)))
+    keys, full = context_mixing.across(stretches[stretches["edge"] >= 0].to_dict("records"))
+    total = dict(zip(keys.tolist(), full.tolist()))
+    for word, local in zip(stretches["word"], stretches["counts"]):
+        found = [total.get(k, n) for k, n in zip(context_mixing.Spelled([word]).beginnings().tolist(), np.frombuffer(local, "<i8").tolist())]
+        assert found == [sum(n for w, n in counts.items() if w.startswith(word[:i])) for i in range(len(word) + 1)]
+    monkeypatch.undo()
+    table = spark.createDataFrame(list(counts.items()), "word binary, n long")
+    chance = {bytes(r["word"]): 10 ** r["score"] for r in scoring.spelled(table).collect()}
+    assert chance.keys() == counts.keys() and 0.8 < sum(chance.values()) < 1
+    mean = {n: np.mean([chance[w] for w in counts if counts[w] == n]) for n in (0, 1, 2, 50)}
+    assert mean[50] > 3 * mean[2] and mean[2] > mean[1] > 3 * mean[0]
 
 
 def test_empty_tables(docs):
